@@ -13,7 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lineops.operators import dims, metrics, monitor, quality, ranking, reports, series
+from lineops.operators import approx, dims, forecast, metrics, monitor, process, quality, ranking, reports, resolve, series
+from lineops.sources import stage
 from lineops.sources.tables import load_tables
 
 # Reporting date of the shipped jobs: the first day after the logged year. Pass as_of for any other.
@@ -285,3 +286,104 @@ def staffing_vs_week(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_output_outliers(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_output_outliers(load_tables(spark, root).task_log)
+
+
+# --- forecasts ----------------------------------------------------------------
+
+def fit_forecast_models(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return forecast.fit_all_models(t.task_log, t.employee, t.department, t.task_type)
+
+
+def forecast_bike_output(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_bike_output(load_tables(spark, root).task_log)
+
+
+def forecast_on_time_rate(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_on_time_rate(load_tables(spark, root).task_log)
+
+
+def forecast_task_duration(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return forecast.forecast_task_duration(t.task_log, t.task_type)
+
+
+def forecast_dept_throughput(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return forecast.forecast_dept_throughput(t.task_log, t.employee, t.department)
+
+
+def latest_forecast_run(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.latest_forecast_run(load_tables(spark, root).forecast_run)
+
+
+def forecast_summary(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_summary(load_tables(spark, root).forecast_run)
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return forecast.forecast_backtest(t.forecast_run, t.task_log, t.employee, t.department)
+
+
+def forecast_run_audit(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_run_audit(load_tables(spark, root).forecast_run)
+
+
+# --- process graph -------------------------------------------------------------
+
+def task_prerequisites(spark: SparkSession, root: str) -> DataFrame:
+    return process.task_prerequisites(load_tables(spark, root).task_type)
+
+
+def prerequisite_closure(spark: SparkSession, root: str) -> DataFrame:
+    return process.prerequisite_closure(process.task_prerequisites(load_tables(spark, root).task_type))
+
+
+def parallel_tasks(spark: SparkSession, root: str) -> DataFrame:
+    tt = load_tables(spark, root).task_type
+    return process.parallel_tasks(tt, process.prerequisite_closure(process.task_prerequisites(tt)))
+
+
+def critical_path(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    edges = process.task_prerequisites(t.task_type)
+    return process.critical_path(t.task_type, t.task_baseline, edges, process.prerequisite_closure(edges))
+
+
+# --- name resolution -----------------------------------------------------------
+
+def resolve_aliases(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return resolve.resolve_aliases(t.entity_mention, t.task_type, t.department)
+
+
+def resolve_entities(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return resolve.resolve_entities(t.entity_mention, t.employee, t.task_type, t.department)
+
+
+# --- approximate aggregates ----------------------------------------------------
+
+def approx_daily_bikes(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_daily_bikes(load_tables(spark, root).task_log)
+
+
+def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return approx.approx_duration_quantiles(t.task_log, t.task_type)
+
+
+def approx_weekly_staffing(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return approx.approx_weekly_staffing(t.task_log, t.employee, t.department)
+
+
+# --- stage -----------------------------------------------------------------------
+
+def parse_task_log_lines(spark: SparkSession, root: str) -> DataFrame:
+    return stage.parse_task_log_lines(load_tables(spark, root).stage_lines)
+
+
+def stage_file_report(spark: SparkSession, root: str) -> DataFrame:
+    return stage.stage_file_report(load_tables(spark, root).stage_lines)
