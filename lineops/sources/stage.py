@@ -74,7 +74,7 @@ def parse_task_log_lines(stage_lines: DataFrame) -> DataFrame:
     rows = stage_lines.where(F.col("file_name").startswith(TASK_LOG_PREFIX) & (F.col("line_no") > 1))
     f = rows.select(*COPY_KEY, "line_no", split_fields(F.col("line")).alias("_f"))
     n = F.size("_f")
-    field = {name: F.col("_f")[i] for i, name in enumerate(TASK_LOG_FIELDS)}
+    field = {name: F.get(F.col("_f"), i) for i, name in enumerate(TASK_LOG_FIELDS)}
     date = parse_date(field["task_date"])
     times = {c: time_seconds(field[c]) for c in ("start_time", "scheduled_end_time", "actual_end_time")}
     width_ok = n == 7
@@ -99,7 +99,7 @@ def parse_employee_lines(stage_lines: DataFrame) -> DataFrame:
     rows = stage_lines.where(F.col("file_name").startswith(EMPLOYEE_PREFIX) & (F.col("line_no") > 1))
     f = rows.select(*COPY_KEY, "line_no", split_fields(F.col("line")).alias("_f"))
     n = F.size("_f")
-    field = {name: F.col("_f")[i] for i, name in enumerate(EMPLOYEE_FIELDS)}
+    field = {name: F.get(F.col("_f"), i) for i, name in enumerate(EMPLOYEE_FIELDS)}
     birthday = parse_date(field["birthday"])
     width_ok = n == 7
     checks = [(~width_ok, F.concat(F.lit("expected 7 fields, got "), n.cast("string")))]
