@@ -11,6 +11,8 @@ sets. It never compares every mention with every name: a pair can reach the
 0.3 threshold only if the two sets share one of their rarest grams (the
 prefix-filtering bound of set-similarity joins), so candidate pairs come from
 an equi-join on those prefix grams and are then scored exactly from all grams.
+The normalized names and mentions are checkpointed once, so the Python
+normalization runs a single time per text although several branches use it.
 """
 
 from __future__ import annotations
@@ -142,10 +144,11 @@ def resolve_entities(mentions: DataFrame, employee: DataFrame, task_type: DataFr
         .where(F.col("norm") != "")
         .distinct()
         .withColumn("name_id", F.xxhash64("entity_kind", "entity_id", "norm"))
+        .checkpoint(eager=True)
     )
     name_grams = names.select("name_id", "entity_kind", "entity_id", F.explode(trigrams(F.col("norm"))).alias("gram"))
     name_size = name_grams.groupBy("name_id").agg(F.count(F.lit(1)).alias("size"))
-    ms = mentions.select("mention_id", "entity_type", normalize_text(F.col("text")).alias("norm"))
+    ms = mentions.select("mention_id", "entity_type", normalize_text(F.col("text")).alias("norm")).checkpoint(eager=True)
     m_grams = ms.select("mention_id", F.explode(trigrams(F.col("norm"))).alias("gram"))
     m_size = m_grams.groupBy("mention_id").agg(F.count(F.lit(1)).alias("size"))
 

@@ -104,8 +104,12 @@ KPI_SCHEMA = T.StructType([
 
 
 def write_daily_kpis(kpis: DataFrame, table_dir: str) -> None:
-    """Write daily rows into the summary table partitioned by date, replacing only the dates present."""
-    store.write_partitions(kpis.select(*KPI_COLUMNS), table_dir, ["task_date"])
+    """Write daily rows into the summary table partitioned by date, replacing only the dates present.
+
+    Rows are shuffled by date first so each date partition is written by one
+    task as one file.
+    """
+    store.write_partitions(kpis.select(*KPI_COLUMNS).repartition("task_date"), table_dir, ["task_date"])
 
 
 def read_daily_kpis(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ combinable aggregate, so a key is never gathered into one task.
 
 State lives in a versioned folder (see ``store``): each committed version holds
 the resulting table, the list of loaded file copies and the rejected lines of
-that load, and is published by one atomic rename. A stopped job leaves the
+that load, and is published by one atomic rename. The parsed lines of the
+pending copies (one drop, a small fraction of the log) are persisted while a
+load writes its parts, so parsing runs once per load. A stopped job leaves the
 previous version in place; rerunning it finds the same new copies and
 produces the same version, and a finished load is never repeated because its
 copies are listed as loaded.
@@ -52,6 +54,7 @@ class LoadPlan:
     new_files: DataFrame
     rejects: DataFrame
     changed_dates: DataFrame | None
+    parsed: DataFrame | None = None
 
 
 def pending_copies(stage_lines: DataFrame, prefix: str, loaded: DataFrame) -> DataFrame:
@@ -76,7 +79,7 @@ def _lines_of(stage_lines: DataFrame, copies: DataFrame) -> DataFrame:
 def plan_task_log_load(current: DataFrame, stage_lines: DataFrame, loaded: DataFrame) -> LoadPlan:
     """The task log after loading every pending task-log copy, with its bookkeeping."""
     copies = pending_copies(stage_lines, stage.TASK_LOG_PREFIX, loaded)
-    parsed = stage.parse_task_log_lines(_lines_of(stage_lines, copies))
+    parsed = stage.parse_task_log_lines(_lines_of(stage_lines, copies)).persist()
     cols = [f.name for f in TASK_LOG.fields]
     winners = upsert_winners(parsed.where("ok"), list(TASK_LOG_KEY), cols)
     keys = winners.select(*TASK_LOG_KEY)
@@ -84,20 +87,20 @@ def plan_task_log_load(current: DataFrame, stage_lines: DataFrame, loaded: DataF
     table = current.join(keys, list(TASK_LOG_KEY), "left_anti").select(*cols).unionByName(winners.select(*cols))
     changed = replaced.select("task_date").unionByName(winners.select("task_date")).distinct()
     rejects = parsed.where(~F.col("ok")).select("file_name", "staged_at", "line_no", "error")
-    return LoadPlan(table, copies, rejects, changed)
+    return LoadPlan(table, copies, rejects, changed, parsed)
 
 
 def plan_employee_load(current: DataFrame, stage_lines: DataFrame, loaded: DataFrame) -> LoadPlan:
     """The employee table after loading every pending employee copy, upserting on ``employee_id``."""
     copies = pending_copies(stage_lines, stage.EMPLOYEE_PREFIX, loaded)
-    parsed = stage.parse_employee_lines(_lines_of(stage_lines, copies))
+    parsed = stage.parse_employee_lines(_lines_of(stage_lines, copies)).persist()
     cols = [f.name for f in EMPLOYEE.fields]
     winners = upsert_winners(parsed.where("ok"), ["employee_id"], cols)
     table = current.join(winners.select("employee_id"), "employee_id", "left_anti").select(*cols).unionByName(
         winners.select(*cols)
     )
     rejects = parsed.where(~F.col("ok")).select("file_name", "staged_at", "line_no", "error")
-    return LoadPlan(table, copies, rejects, None)
+    return LoadPlan(table, copies, rejects, None, parsed)
 
 
 def _state(spark: SparkSession, state_dir: str, base: DataFrame, schema: T.StructType):
@@ -111,6 +114,15 @@ def _load(spark: SparkSession, state_dir: str, stage_lines: DataFrame, base: Dat
           planner) -> DataFrame:
     path, current, loaded = _state(spark, state_dir, base, schema)
     plan = planner(current, stage_lines, loaded)
+    try:
+        return _commit(spark, state_dir, path, current, loaded, plan, schema)
+    finally:
+        if plan.parsed is not None:
+            plan.parsed.unpersist()
+
+
+def _commit(spark: SparkSession, state_dir: str, path: str | None, current: DataFrame, loaded: DataFrame,
+            plan: LoadPlan, schema: T.StructType) -> DataFrame:
     if plan.new_files.isEmpty():
         if path is None:
             path = store.commit_version(spark, state_dir, {

@@ -18,8 +18,9 @@ from lineops.sources.tables import EMPLOYEE, TASK_LOG
 TASK_LOG_PREFIX = "task_log/"
 EMPLOYEE_PREFIX = "employee/"
 
-# A comma splits fields only when an even number of double quotes follows it.
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field: starts at the line start or after a comma and is either a double-quoted
+# string (quotes doubled inside) or a run of non-commas; it ends before a comma or the end.
+_FIELD = '(?:^|(?<=,))("(?:[^"]|"")*"|[^,]*)(?=,|$)'
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
@@ -37,9 +38,10 @@ def _unquote(f: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Array of fields of a CSV line: trailing CR removed, split outside quotes, unquoted, NULL tokens mapped."""
+    """Array of fields of a CSV line: trailing CR removed, split on commas outside double quotes,
+    unquoted, NULL tokens mapped. One left-to-right regular-expression scan per line."""
     text = F.regexp_replace(line, "\r$", "")
-    return F.transform(F.split(text, _FIELD_SPLIT, -1), _unquote)
+    return F.transform(F.regexp_extract_all(text, F.lit(_FIELD), 1), _unquote)
 
 
 def time_seconds(s: Column) -> Column:
