@@ -75,3 +75,44 @@ def enriched_task_log(log: DataFrame, task_type: DataFrame, employee: DataFrame,
         facts.variance_min().alias("variance_min"),
         facts.status().alias("status"),
     )
+
+
+# Dimension columns by name; the two description columns are renamed for the tables they describe.
+DIMENSION_COLUMNS = {
+    "department": {"dept_id": "dept_id", "dept_name": "description"},
+    "task_type": {"task_id": "task_id", "task_name": "description", "precedence": "precedence"},
+    "employee": {"employee_id": "employee_id", "first_name": "first_name", "last_name": "last_name",
+                 "email": "email", "gender": "gender", "birthday": "birthday", "department_id": "department_id"},
+}
+
+
+def select_dimensions(df: DataFrame, table: str, names: list[str]) -> DataFrame:
+    """Named dimension columns of a dimension table (``task_name``, ``dept_name`` for the descriptions)."""
+    cols = DIMENSION_COLUMNS[table]
+    return df.select(*[F.col(cols[n]).alias(n) for n in names])
+
+
+def filter_entities(log: DataFrame, employee: DataFrame, department: DataFrame, task_ids=None, employee_ids=None,
+                    dept_ids=None) -> DataFrame:
+    """Log rows restricted to the given task, employee and department IDs.
+
+    Each argument is a list of IDs or a DataFrame with one ID column; lists
+    become ``isin`` filters that reach the scan, DataFrames are semi-joins.
+    Departments apply through the employee's known departments.
+    """
+    out = log
+    for col, ids in (("task_id", task_ids), ("employee_id", employee_ids)):
+        if ids is None:
+            continue
+        if isinstance(ids, DataFrame):
+            out = out.join(ids.select(F.col(ids.columns[0]).alias(col)), col, "left_semi")
+        else:
+            out = out.where(F.col(col).isin(list(ids)))
+    if dept_ids is not None:
+        pairs = employee_departments(employee, department)
+        if isinstance(dept_ids, DataFrame):
+            pairs = pairs.join(dept_ids.select(F.col(dept_ids.columns[0]).alias("dept_id")), "dept_id", "left_semi")
+        else:
+            pairs = pairs.where(F.col("dept_id").isin(list(dept_ids)))
+        out = out.join(pairs.select("employee_id").distinct(), "employee_id", "left_semi")
+    return out

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,23 +74,36 @@ def check_columns(department: DataFrame, employee: DataFrame, task_type: DataFra
     return reduce(DataFrame.unionByName, parts)
 
 
+def repeated_keys(df: DataFrame, key: list[str]) -> DataFrame:
+    """Key values held by two or more rows, with their row count.
+
+    Only the key columns and a count cross the shuffle (after a map-side
+    partial count), so finding the few repeated keys of a large table is cheap.
+    """
+    not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
+    return (
+        df.where(not_null).groupBy(*key).agg(F.count(F.lit(1)).alias("row_count"))
+        .where(F.col("row_count") > 1)
+    )
+
+
 def duplicate_keys(df: DataFrame, table: str, key: list[str]) -> DataFrame:
     """Key values held by two or more rows, with the number of distinct whole rows among them.
 
     ``distinct_rows`` of 1 means exact repeats only. NULL key values are skipped.
+    Whole rows are compared only for the repeated keys: those are found first
+    from key counts and the table is semi-joined to them.
     """
     whole_row = F.struct(*[F.col(c) for c in df.columns])
-    not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
     value = F.col(key[0]) if len(key) == 1 else F.concat_ws("|", *[F.col(c) for c in key])
-    return (
-        df.where(not_null)
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(whole_row).alias("distinct_rows"))
-        .where(F.col("row_count") > 1)
-        .select(
-            F.lit(table).alias("table_name"), F.lit(",".join(key)).alias("key_name"),
-            value.alias("key_value"), "row_count", "distinct_rows",
-        )
+    reps = repeated_keys(df, key)
+    distinct_rows = (
+        df.join(reps.select(*key), key, "left_semi")
+        .groupBy(*key).agg(F.count_distinct(whole_row).alias("distinct_rows"))
+    )
+    return reps.join(distinct_rows, key, "inner").select(
+        F.lit(table).alias("table_name"), F.lit(",".join(key)).alias("key_name"),
+        value.alias("key_value"), "row_count", "distinct_rows",
     )
 
 
@@ -131,22 +144,36 @@ def check_references(department: DataFrame, employee: DataFrame, task_type: Data
 LOG_COLUMNS = [f.name for f in TASK_LOG.fields]
 
 
+def conflicting_keys(log: DataFrame) -> DataFrame:
+    """Task-log keys whose rows are not all identical.
+
+    Repeated keys are found from key counts; only their rows are compared, by
+    the smallest and largest whole row of each key.
+    """
+    key = list(TASK_LOG_KEY)
+    whole = F.struct(*[F.col(c) for c in LOG_COLUMNS])
+    rows = log.join(repeated_keys(log, key).select(*key), key, "left_semi")
+    return (
+        rows.groupBy(*key).agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
+        .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
+        .select(*key, F.lit(True).alias("_conflict"))
+    )
+
+
 def flag_task_log(log: DataFrame, task_type: DataFrame, employee: DataFrame) -> DataFrame:
     """Every log row with ``reasons``: the sorted codes of the rules it breaks (empty when fit).
 
     Codes: unknown_task, unknown_employee, end_before_start, too_long, conflicting_key.
-    A key conflicts when its rows are not all identical; this is found by
-    comparing the smallest and largest whole row of the key, which Spark
-    computes with one shuffle on the key.
+    Each lookup side (known tasks, known employees, conflicting keys) is a
+    small distinct set joined to the log, which Spark broadcasts when its
+    measured size allows; the log itself is never sorted or windowed.
     """
     tasks = task_type.select(F.col("task_id"), F.lit(True).alias("_task_known")).where(F.col("task_id").isNotNull()).distinct()
     emps = employee.select(F.col("employee_id"), F.lit(True).alias("_emp_known")).where(F.col("employee_id").isNotNull()).distinct()
-    whole = F.struct(*[F.col(c) for c in LOG_COLUMNS])
-    w = Window.partitionBy(*TASK_LOG_KEY)
     flagged = (
         log.join(tasks, "task_id", "left")
         .join(emps, "employee_id", "left")
-        .withColumn("_conflict", ~F.min(whole).over(w).eqNullSafe(F.max(whole).over(w)))
+        .join(conflicting_keys(log), list(TASK_LOG_KEY), "left")
     )
     codes = [
         ("conflicting_key", F.col("_conflict")),
@@ -176,15 +203,20 @@ def dedupe_task_log(log: DataFrame) -> DataFrame:
     """One row per exact ``(bike_unit_id, task_id)``.
 
     Among differing rows of a key the kept row has the greatest actual end
-    (NULL lowest), then employee ID, scheduled end, start and date. The choice
-    is the maximum of a struct in that order, a map-side combinable aggregate,
-    so no key is ever gathered whole.
+    (NULL lowest), then employee ID, scheduled end, start and date: the maximum
+    of a struct in that order, a map-side combinable aggregate. Rows of keys
+    that occur once pass through untouched; only the repeated keys, found from
+    key counts, are aggregated, so the bulk of the log is not shuffled by key.
     """
+    key = list(TASK_LOG_KEY)
     order = ["actual_end_time", "employee_id", "scheduled_end_time", "start_time", "task_date"]
+    reps = repeated_keys(log, key).select(*key)
+    single = log.join(reps, key, "left_anti").select(*LOG_COLUMNS)
     best = F.max(F.struct(*[F.col(c) for c in order])).alias("_best")
-    return log.groupBy(*TASK_LOG_KEY).agg(best).select(
+    merged = log.join(reps, key, "left_semi").groupBy(*key).agg(best).select(
         *[F.col(f"_best.{c}").alias(c) if c in order else F.col(c) for c in LOG_COLUMNS]
     )
+    return single.unionByName(merged)
 
 
 QUARANTINE_SCHEMA = T.StructType(TASK_LOG.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])

@@ -593,3 +593,31 @@ def metrics_cube(log: DataFrame, employee: DataFrame, department: DataFrame, tas
     return rows.groupBy(facts.month_start().alias("month"), "dept_id", "task_id").agg(
         *[METRICS[n]().alias(n) for n in names]
     )
+
+
+def task_handoff_gaps(log: DataFrame) -> DataFrame:
+    """Waiting time between consecutive tasks on the same bike, per (task, next task) pair.
+
+    The log is first reduced to one row per bike and task; each bike's rows
+    are ordered by date, start and task ID, and the gap runs from a task's
+    actual end to the next task's start, in minutes, dates included (a
+    negative gap is an overlap). The window spans one bike, about as many
+    rows as there are steps.
+    """
+    from lineops.operators.quality import dedupe_task_log
+
+    rows = dedupe_task_log(log).select("bike_unit_id", "task_id", "task_date", "start_time", "actual_end_time")
+    w = Window.partitionBy("bike_unit_id").orderBy("task_date", "start_time", "task_id")
+    nxt = rows.select(
+        "task_id",
+        F.lead("task_id").over(w).alias("next_task_id"),
+        F.when(F.col("actual_end_time").isNotNull(), _time_point("task_date", "actual_end_time")).alias("_end"),
+        F.lead(_time_point("task_date", "start_time")).over(w).alias("_next_start"),
+    ).where(F.col("next_task_id").isNotNull() & F.col("_end").isNotNull())
+    gap = (F.col("_next_start") - F.col("_end")) / F.lit(60.0)
+    return nxt.groupBy("task_id", "next_task_id").agg(
+        F.count(F.lit(1)).alias("handoffs"),
+        F.avg(gap).alias("avg_gap_min"),
+        F.max(gap).alias("max_gap_min"),
+        facts.count_if(gap < 0).alias("overlaps"),
+    )

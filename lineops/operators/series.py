@@ -53,3 +53,11 @@ def v_dept_daily_throughput(log: DataFrame, employee: DataFrame, department: Dat
         .groupBy(F.col("task_date").alias("ds"), F.col("dept_id").alias("series_id"))
         .agg(F.count(F.lit(1)).alias("y"))
     )
+
+
+def ordered_series(df: DataFrame, forecast: bool = False) -> DataFrame:
+    """Output order: input series by date then series, forecasts by series then date. Apply last."""
+    has_series = "series_id" in df.columns
+    date_col = "ts" if "ts" in df.columns else "ds"
+    keys = (["series_id", date_col] if forecast else [date_col, "series_id"]) if has_series else [date_col]
+    return df.orderBy(*keys)

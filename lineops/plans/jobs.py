@@ -387,3 +387,7 @@ def parse_task_log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_file_report(spark: SparkSession, root: str) -> DataFrame:
     return stage.stage_file_report(load_tables(spark, root).stage_lines)
+
+
+def task_handoff_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return reports.task_handoff_gaps(load_tables(spark, root).task_log)
