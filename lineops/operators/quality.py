@@ -87,21 +87,29 @@ def repeated_keys(df: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def duplicate_keys(df: DataFrame, table: str, key: list[str]) -> DataFrame:
+def duplicate_keys(df: DataFrame, table: str, key: list[str], count_first: bool = False) -> DataFrame:
     """Key values held by two or more rows, with the number of distinct whole rows among them.
 
     ``distinct_rows`` of 1 means exact repeats only. NULL key values are skipped.
-    Whole rows are compared only for the repeated keys: those are found first
-    from key counts and the table is semi-joined to them.
+    With ``count_first`` (for the large log, where repeats are rare) whole rows
+    are compared only for the repeated keys, found first from key counts and
+    semi-joined back, so the table is not shuffled whole by key.
     """
     whole_row = F.struct(*[F.col(c) for c in df.columns])
     value = F.col(key[0]) if len(key) == 1 else F.concat_ws("|", *[F.col(c) for c in key])
-    reps = repeated_keys(df, key)
-    distinct_rows = (
-        df.join(reps.select(*key), key, "left_semi")
-        .groupBy(*key).agg(F.count_distinct(whole_row).alias("distinct_rows"))
-    )
-    return reps.join(distinct_rows, key, "inner").select(
+    if count_first:
+        reps = repeated_keys(df, key)
+        distinct_rows = (
+            df.join(reps.select(*key), key, "left_semi")
+            .groupBy(*key).agg(F.count_distinct(whole_row).alias("distinct_rows"))
+        )
+        counted = reps.join(distinct_rows, key, "inner")
+    else:
+        not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
+        counted = df.where(not_null).groupBy(*key).agg(
+            F.count(F.lit(1)).alias("row_count"), F.count_distinct(whole_row).alias("distinct_rows")
+        ).where(F.col("row_count") > 1)
+    return counted.select(
         F.lit(table).alias("table_name"), F.lit(",".join(key)).alias("key_name"),
         value.alias("key_value"), "row_count", "distinct_rows",
     )
@@ -114,7 +122,7 @@ def check_keys(department: DataFrame, employee: DataFrame, task_type: DataFrame,
         duplicate_keys(employee, "employee", ["employee_id"]),
         duplicate_keys(employee, "employee", ["email"]),
         duplicate_keys(task_type, "task_type", ["task_id"]),
-        duplicate_keys(task_log, "task_log", list(TASK_LOG_KEY)),
+        duplicate_keys(task_log, "task_log", list(TASK_LOG_KEY), count_first=True),
     ]
     return reduce(DataFrame.unionByName, parts)
 

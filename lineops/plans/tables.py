@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lineops.operators import dims, forecast, reports, series
+from lineops.operators import dims, forecast, quality, reports, series
 from lineops.session import work_dir
 from lineops.sources import load, store
 from lineops.sources.tables import FORECAST_RUN, TASK_LOG, WAREHOUSE_TABLES, load_tables
@@ -118,7 +118,16 @@ def read_daily_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def daily_kpis_table(spark: SparkSession, log: DataFrame, table_dir: str) -> DataFrame:
-    write_daily_kpis(reports.daily_kpis(log), table_dir)
+    """Build (or rebuild) the daily summary table from a whole log.
+
+    A first build writes all date partitions in one plain write; rebuilding an
+    existing table replaces its date partitions.
+    """
+    kpis = reports.daily_kpis(log).select(*KPI_COLUMNS).repartition("task_date")
+    if store.path_exists(spark, table_dir):
+        write_daily_kpis(kpis, table_dir)
+    else:
+        kpis.write.mode("errorifexists").partitionBy("task_date").parquet(table_dir)
     return read_daily_kpis(spark, table_dir)
 
 
@@ -236,3 +245,26 @@ def forecast_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     history = work_dir(spark, "forecast_refresh") + "/history"
     import_history(spark, t.forecast_run, history)
     return forecast_refresh(spark, history, RUN_TIMESTAMP, t.task_log, t.employee, t.department, t.task_type)
+
+
+# --- quarantine and clean log ---------------------------------------------------
+
+def write_quarantine(spark: SparkSession, log: DataFrame, task_type: DataFrame, employee: DataFrame,
+                     table_dir: str) -> DataFrame:
+    """Flag the log once and commit it as one version partitioned by ``fit``: the clean rows (repeats
+    kept) and the quarantined rows with their reasons. Returns the quarantined rows read back."""
+    flagged = quality.flag_task_log(log, task_type, employee).withColumn("fit", F.size("reasons") == 0)
+    path = store.commit_version(spark, table_dir, {"rows": flagged}, partition_by={"rows": ["fit"]})
+    return (spark.read.schema(quality.QUARANTINE_SCHEMA).parquet(f"{path}/rows/fit=false")
+            .select(*[f.name for f in quality.QUARANTINE_SCHEMA.fields]))
+
+
+def read_clean_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The clean task log of the newest committed quarantine run."""
+    path = store.current_version_path(spark, table_dir)
+    return spark.read.schema(TASK_LOG).parquet(f"{path}/rows/fit=true").select(*[f.name for f in TASK_LOG.fields])
+
+
+def quarantine_task_log_job(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return write_quarantine(spark, t.task_log, t.task_type, t.employee, work_dir(spark, "quarantine_task_log") + "/table")

@@ -83,3 +83,15 @@ def test_filter_entities_and_dimensions(spark):
     assert names.columns == ["dept_id", "dept_name"] and names.count() == t.department.count()
     o = series.ordered_series(forecast.forecast_task_duration(t.task_log, t.task_type), forecast=True).collect()
     assert [(r.series_id, r.ts) for r in o] == sorted((r.series_id, r.ts) for r in o)
+
+
+def test_quarantine_job_writes_clean_log(spark, tmp_path):
+    from lineops.operators import quality
+
+    t = load_tables(spark, data_dir("odd"))
+    d = str(tmp_path / "q")
+    bad = T.write_quarantine(spark, t.task_log, t.task_type, t.employee, d)
+    clean = T.read_clean_log(spark, d)
+    assert bad.count() + clean.count() == t.task_log.count()
+    assert_same_rows(rows_of_spark(bad), rows_of_spark(quality.quarantine_task_log(t.task_log, t.task_type, t.employee)),
+                     "quarantine")
