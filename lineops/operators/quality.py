@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lineops.functions import facts
+from lineops.operators.dims import broadcast_if_small
 from lineops.sources.tables import TASK_LOG, TASK_LOG_KEY
 
 # Declared NOT NULL columns, per table.
@@ -98,7 +99,7 @@ def duplicate_keys(df: DataFrame, table: str, key: list[str], count_first: bool
     whole_row = F.struct(*[F.col(c) for c in df.columns])
     value = F.col(key[0]) if len(key) == 1 else F.concat_ws("|", *[F.col(c) for c in key])
     if count_first:
-        reps = repeated_keys(df, key)
+        reps = broadcast_if_small(repeated_keys(df, key))
         distinct_rows = (
             df.join(reps.select(*key), key, "left_semi")
             .groupBy(*key).agg(F.count_distinct(whole_row).alias("distinct_rows"))
@@ -160,8 +161,8 @@ def conflicting_keys(log: DataFrame) -> DataFrame:
     """
     key = list(TASK_LOG_KEY)
     whole = F.struct(*[F.col(c) for c in LOG_COLUMNS])
-    rows = log.join(repeated_keys(log, key).select(*key), key, "left_semi")
-    return (
+    rows = log.join(broadcast_if_small(repeated_keys(log, key).select(*key)), key, "left_semi")
+    return broadcast_if_small(
         rows.groupBy(*key).agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
         .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
         .select(*key, F.lit(True).alias("_conflict"))
@@ -218,7 +219,7 @@ def dedupe_task_log(log: DataFrame) -> DataFrame:
     """
     key = list(TASK_LOG_KEY)
     order = ["actual_end_time", "employee_id", "scheduled_end_time", "start_time", "task_date"]
-    reps = repeated_keys(log, key).select(*key)
+    reps = broadcast_if_small(repeated_keys(log, key).select(*key))
     single = log.join(reps, key, "left_anti").select(*LOG_COLUMNS)
     best = F.max(F.struct(*[F.col(c) for c in order])).alias("_best")
     merged = log.join(reps, key, "left_semi").groupBy(*key).agg(best).select(

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lineops.operators.dims import broadcast_if_small
 from lineops.sources import stage, store
 from lineops.sources.tables import EMPLOYEE, TASK_LOG, TASK_LOG_KEY
 
@@ -82,7 +83,7 @@ def plan_task_log_load(current: DataFrame, stage_lines: DataFrame, loaded: DataF
     parsed = stage.parse_task_log_lines(_lines_of(stage_lines, copies)).persist()
     cols = [f.name for f in TASK_LOG.fields]
     winners = upsert_winners(parsed.where("ok"), list(TASK_LOG_KEY), cols)
-    keys = winners.select(*TASK_LOG_KEY)
+    keys = broadcast_if_small(winners.select(*TASK_LOG_KEY))
     replaced = current.join(keys, list(TASK_LOG_KEY), "left_semi")
     table = current.join(keys, list(TASK_LOG_KEY), "left_anti").select(*cols).unionByName(winners.select(*cols))
     changed = replaced.select("task_date").unionByName(winners.select("task_date")).distinct()
@@ -96,7 +97,7 @@ def plan_employee_load(current: DataFrame, stage_lines: DataFrame, loaded: DataF
     parsed = stage.parse_employee_lines(_lines_of(stage_lines, copies)).persist()
     cols = [f.name for f in EMPLOYEE.fields]
     winners = upsert_winners(parsed.where("ok"), ["employee_id"], cols)
-    table = current.join(winners.select("employee_id"), "employee_id", "left_anti").select(*cols).unionByName(
+    table = current.join(broadcast_if_small(winners.select("employee_id")), "employee_id", "left_anti").select(*cols).unionByName(
         winners.select(*cols)
     )
     rejects = parsed.where(~F.col("ok")).select("file_name", "staged_at", "line_no", "error")

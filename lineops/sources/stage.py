@@ -37,11 +37,20 @@ def _unquote(f: Column) -> Column:
     return F.when(value.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(value)
 
 
+def raw_fields(line: Column) -> Column:
+    """Array of the still-quoted fields of a CSV line (trailing CR removed), split on commas outside
+    double quotes by one left-to-right regular-expression scan."""
+    return F.regexp_extract_all(F.regexp_replace(line, "\r$", ""), F.lit(_FIELD), 1)
+
+
+def field(raw: Column, i: int) -> Column:
+    """Field ``i`` of a raw field array, unquoted, with NULL tokens mapped; NULL past the end."""
+    return _unquote(F.get(raw, i))
+
+
 def split_fields(line: Column) -> Column:
-    """Array of fields of a CSV line: trailing CR removed, split on commas outside double quotes,
-    unquoted, NULL tokens mapped. One left-to-right regular-expression scan per line."""
-    text = F.regexp_replace(line, "\r$", "")
-    return F.transform(F.regexp_extract_all(text, F.lit(_FIELD), 1), _unquote)
+    """Array of fields of a CSV line: split, unquoted, NULL tokens mapped."""
+    return F.transform(raw_fields(line), _unquote)
 
 
 def time_seconds(s: Column) -> Column:
@@ -71,24 +80,28 @@ def parse_task_log_lines(stage_lines: DataFrame) -> DataFrame:
     """Every data line of every task-log file copy as a typed row or a reject with its reason.
 
     Output: ``file_name, staged_at, line_no, ok, error`` and the seven typed
-    task-log columns (all NULL on a reject).
+    task-log columns (all NULL on a reject). Fields, typed values and the
+    error are computed in successive projections, so each is evaluated once
+    per line although the checks refer to them several times.
     """
     rows = stage_lines.where(F.col("file_name").startswith(TASK_LOG_PREFIX) & (F.col("line_no") > 1))
-    f = rows.select(*COPY_KEY, "line_no", split_fields(F.col("line")).alias("_f"))
-    n = F.size("_f")
-    field = {name: F.get(F.col("_f"), i) for i, name in enumerate(TASK_LOG_FIELDS)}
-    date = parse_date(field["task_date"])
-    times = {c: time_seconds(field[c]) for c in ("start_time", "scheduled_end_time", "actual_end_time")}
-    width_ok = n == 7
-    checks = [(~width_ok, F.concat(F.lit("expected 7 fields, got "), n.cast("string")))]
-    checks += [(width_ok & field[c].isNull(), F.lit(f"missing {c}"))
+    f = rows.select(*COPY_KEY, "line_no", raw_fields(F.col("line")).alias("_f"))
+    f = f.select(*COPY_KEY, "line_no", F.size("_f").alias("_n"),
+                 *[field(F.col("_f"), i).alias(f"_{name}") for i, name in enumerate(TASK_LOG_FIELDS)])
+    times = ("start_time", "scheduled_end_time", "actual_end_time")
+    typed = f.select(
+        "*", parse_date(F.col("_task_date")).alias("task_date"),
+        *[time_seconds(F.col(f"_{c}")).alias(c) for c in times],
+        *[F.col(f"_{c}").alias(c) for c in ("task_id", "employee_id", "bike_unit_id")],
+    )
+    width_ok = F.col("_n") == 7
+    checks = [(~width_ok, F.concat(F.lit("expected 7 fields, got "), F.col("_n").cast("string")))]
+    checks += [(width_ok & F.col(f"_{c}").isNull(), F.lit(f"missing {c}"))
                for c in TASK_LOG_FIELDS if c != "actual_end_time"]
-    checks.append((width_ok & field["task_date"].isNotNull() & date.isNull(), F.lit("bad task_date")))
-    checks += [(width_ok & field[c].isNotNull() & times[c].isNull(), F.lit(f"bad {c}")) for c in times]
+    checks.append((width_ok & F.col("_task_date").isNotNull() & F.col("task_date").isNull(), F.lit("bad task_date")))
+    checks += [(width_ok & F.col(f"_{c}").isNotNull() & F.col(c).isNull(), F.lit(f"bad {c}")) for c in times]
     error = _reasons(checks)
-    parsed = f.select(*COPY_KEY, "line_no", F.when(error != "", error).alias("error"),
-                      date.alias("task_date"), *[times[c].alias(c) for c in times],
-                      *[field[c].alias(c) for c in ("task_id", "employee_id", "bike_unit_id")])
+    parsed = typed.select(*COPY_KEY, "line_no", *TASK_LOG_FIELDS, F.when(error != "", error).alias("error"))
     ok = F.col("error").isNull()
     return parsed.select(
         *COPY_KEY, "line_no", ok.alias("ok"), "error",
@@ -99,18 +112,18 @@ def parse_task_log_lines(stage_lines: DataFrame) -> DataFrame:
 def parse_employee_lines(stage_lines: DataFrame) -> DataFrame:
     """Every data line of every employee file copy as a typed employee row or a reject with its reason."""
     rows = stage_lines.where(F.col("file_name").startswith(EMPLOYEE_PREFIX) & (F.col("line_no") > 1))
-    f = rows.select(*COPY_KEY, "line_no", split_fields(F.col("line")).alias("_f"))
-    n = F.size("_f")
-    field = {name: F.get(F.col("_f"), i) for i, name in enumerate(EMPLOYEE_FIELDS)}
-    birthday = parse_date(field["birthday"])
-    width_ok = n == 7
-    checks = [(~width_ok, F.concat(F.lit("expected 7 fields, got "), n.cast("string")))]
-    checks += [(width_ok & field[c].isNull(), F.lit(f"missing {c}"))
+    f = rows.select(*COPY_KEY, "line_no", raw_fields(F.col("line")).alias("_f"))
+    f = f.select(*COPY_KEY, "line_no", F.size("_f").alias("_n"),
+                 *[field(F.col("_f"), i).alias(f"_{name}") for i, name in enumerate(EMPLOYEE_FIELDS)])
+    typed = f.select("*", *[(parse_date(F.col("_birthday")) if c == "birthday" else F.col(f"_{c}")).alias(c)
+                            for c in EMPLOYEE_FIELDS])
+    width_ok = F.col("_n") == 7
+    checks = [(~width_ok, F.concat(F.lit("expected 7 fields, got "), F.col("_n").cast("string")))]
+    checks += [(width_ok & F.col(f"_{c}").isNull(), F.lit(f"missing {c}"))
                for c in ("employee_id", "first_name", "last_name", "email")]
-    checks.append((width_ok & field["birthday"].isNotNull() & birthday.isNull(), F.lit("bad birthday")))
+    checks.append((width_ok & F.col("_birthday").isNotNull() & F.col("birthday").isNull(), F.lit("bad birthday")))
     error = _reasons(checks)
-    parsed = f.select(*COPY_KEY, "line_no", F.when(error != "", error).alias("error"),
-                      *[(birthday if c == "birthday" else field[c]).alias(c) for c in EMPLOYEE_FIELDS])
+    parsed = typed.select(*COPY_KEY, "line_no", *EMPLOYEE_FIELDS, F.when(error != "", error).alias("error"))
     ok = F.col("error").isNull()
     return parsed.select(
         *COPY_KEY, "line_no", ok.alias("ok"), "error",
