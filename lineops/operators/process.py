@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineops.session import checkpoint_root
+
 TASK_TOKEN = r"\bT[0-9]+\b"
 
 
@@ -29,6 +31,7 @@ def task_prerequisites(task_type: DataFrame) -> DataFrame:
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialize a step of an iteration in the checkpoint folder, cutting its lineage."""
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lineops.session import checkpoint_root
+
 # Filler words dropped from names before matching.
 STOP_WORDS = ["the", "a", "an", "task", "step", "team", "department", "dept"]
 
@@ -138,6 +140,7 @@ def resolve_entities(mentions: DataFrame, employee: DataFrame, task_type: DataFr
     at least ``min_score``: 'matched' for a single entity, 'ambiguous' for each
     tied one. Otherwise one 'unmatched' row with NULL entity and score.
     """
+    checkpoint_root(mentions.sparkSession)
     names = (
         candidate_names(employee, task_type, department)
         .select("entity_kind", "entity_id", normalize_text(F.col("name")).alias("norm"))
