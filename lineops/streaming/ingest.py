@@ -2,20 +2,40 @@
 
 Staged files arrive as Parquet files of stage lines (``file_name, staged_at,
 line_no, line``), one or more file copies per landed file. Each micro-batch
-runs the same load as the batch job (``sources.load``): it skips copies whose
-name and content were loaded before, parses, quarantines bad lines and
-upserts on ``(bike_unit_id, task_id)``, committing the new task log together
-with the list of loaded copies in one atomic version. The stream's
-checkpoint records which landed files were read; the load state records which
-copies were applied; together a restart neither loses nor repeats a file.
+applies the same rules as the batch load (``sources.load``): copies whose name
+and content were loaded before are skipped, lines are parsed, bad lines go to
+the quarantine and good ones upsert on ``(bike_unit_id, task_id)`` with the
+last processed line winning.
+
+The streamed log is stored partitioned by ``task_date``, and a micro-batch
+rewrites only the dates its drop touches: the dates of the incoming rows and
+of the rows they replace. The replaced rows are found by a semi-join of the
+log's key columns to the drop's keys (broadcast when small, so the log is
+scanned but not shuffled); the touched dates are rebuilt from their own
+partitions and written back with dynamic partition overwrite. The cost of a
+micro-batch therefore follows the size of the drop and the days it touches,
+not the size of the log. A date left without rows keeps one marker row with a
+NULL bike ID, which readers skip.
+
+The stream's checkpoint records which landed files were read and the loaded
+copies are appended to a list after their rows are written; a replayed batch
+rewrites the same dates with the same rows, so a restart neither loses nor
+repeats a file.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lineops.operators.dims import broadcast_if_small
+from lineops.session import checkpoint_root
+from lineops.sources import load, stage, store
+from lineops.sources.tables import STAGE_LINES, TASK_LOG, TASK_LOG_KEY
 
-from lineops.sources import load, store
-from lineops.sources.tables import STAGE_LINES
+LOG_COLUMNS = [f.name for f in TASK_LOG.fields]
+_STORED = T.StructType([f for f in TASK_LOG.fields if f.name != "task_date"] + [T.StructField("task_date", T.DateType())])
 
 
 def read_stage_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -28,18 +48,76 @@ def read_stage_stream(spark: SparkSession, landing_dir: str, files_per_batch: in
     )
 
 
-def ingest_task_log_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
-                           task_log: DataFrame, available_now: bool = True):
-    """Start (or resume) the ingestion query; with ``available_now`` it drains what has landed and stops."""
+def read_partitioned_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The streamed task log, marker rows left out."""
+    return spark.read.schema(_STORED).parquet(log_dir).where(F.col("bike_unit_id").isNotNull()).select(*LOG_COLUMNS)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.persist()
+
+def start_partitioned_log(spark: SparkSession, task_log: DataFrame, log_dir: str) -> None:
+    """Write the starting task log partitioned by date, once."""
+    if not store.path_exists(spark, log_dir):
+        task_log.select(*LOG_COLUMNS).repartition("task_date").write.partitionBy("task_date").parquet(log_dir)
+
+
+def _loaded(spark: SparkSession, files_dir: str) -> DataFrame:
+    if not store.path_exists(spark, files_dir):
+        return spark.createDataFrame([], load.LOADED_FILES)
+    return spark.read.schema(load.LOADED_FILES).parquet(files_dir)
+
+
+def upsert_drop(spark: SparkSession, stage_lines: DataFrame, log_dir: str, files_dir: str, quarantine_dir: str) -> None:
+    """Apply the pending task-log copies in ``stage_lines`` to the date-partitioned log."""
+    copies = load.pending_copies(stage_lines, stage.TASK_LOG_PREFIX, _loaded(spark, files_dir)).persist()
+    try:
+        if copies.isEmpty():
+            return
+        parsed = stage.parse_task_log_lines(
+            stage_lines.join(copies.select(*stage.COPY_KEY), stage.COPY_KEY, "left_semi")).persist()
         try:
-            load.load_task_log_files(spark, state_dir, lines, task_log)
+            _apply(spark, parsed, copies, log_dir, files_dir, quarantine_dir)
         finally:
-            lines.unpersist()
+            parsed.unpersist()
+    finally:
+        copies.unpersist()
 
-    w = read_stage_stream(spark, landing_dir).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+
+def _apply(spark: SparkSession, parsed: DataFrame, copies: DataFrame, log_dir: str, files_dir: str,
+           quarantine_dir: str) -> None:
+    key = list(TASK_LOG_KEY)
+    winners = load.upsert_winners(parsed.where("ok"), key, LOG_COLUMNS)
+    keys = broadcast_if_small(winners.select(*key))
+    current = read_partitioned_log(spark, log_dir)
+    dates = (
+        current.select(*key, "task_date").join(keys, key, "left_semi").select("task_date")
+        .unionByName(winners.select("task_date")).distinct()
+    )
+    touched = [r[0] for r in dates.collect()]
+    if touched:
+        checkpoint_root(spark)
+        kept = current.where(F.col("task_date").isin(touched)).join(keys, key, "left_anti")
+        rebuilt = kept.unionByName(winners.select(*LOG_COLUMNS))
+        markers = spark.createDataFrame([(d,) for d in touched], "task_date date").join(
+            rebuilt.select("task_date").distinct(), "task_date", "left_anti").select(
+            *[F.col("task_date") if c == "task_date" else F.lit(None).cast(TASK_LOG[c].dataType).alias(c)
+              for c in LOG_COLUMNS])
+        new_parts = rebuilt.unionByName(markers).checkpoint(eager=True)
+        store.write_partitions(new_parts.repartition("task_date"), log_dir, ["task_date"])
+    parsed.where(~F.col("ok")).select("file_name", "staged_at", "line_no", "error").write.mode("append").parquet(
+        quarantine_dir)
+    copies.write.mode("append").parquet(files_dir)
+
+
+def ingest_task_log_stream(spark: SparkSession, landing_dir: str, work: str, task_log: DataFrame,
+                           available_now: bool = True):
+    """Start (or resume) the ingestion query; with ``available_now`` it drains what has landed and stops."""
+    log_dir = f"{work}/log"
+    start_partitioned_log(spark, task_log, log_dir)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        upsert_drop(spark, batch, log_dir, f"{work}/loaded_files", f"{work}/quarantine")
+
+    w = read_stage_stream(spark, landing_dir).writeStream.foreachBatch(apply).option(
+        "checkpointLocation", f"{work}/checkpoint")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     q = w.start()
     if available_now:
@@ -49,9 +127,13 @@ def ingest_task_log_stream(spark: SparkSession, landing_dir: str, state_dir: str
 
 def stream_ingest_task_log(spark: SparkSession, landing_dir: str, work: str, task_log: DataFrame) -> DataFrame:
     """Drain the landing folder into the task log under ``work`` and return the resulting log."""
-    state = f"{work}/state"
-    ingest_task_log_stream(spark, landing_dir, state, f"{work}/checkpoint", task_log)
-    path = store.current_version_path(spark, state)
-    if path is None:
-        return task_log
-    return store.read_part(spark, path, "table")
+    ingest_task_log_stream(spark, landing_dir, work, task_log)
+    return read_partitioned_log(spark, f"{work}/log")
+
+
+def quarantine(spark: SparkSession, work: str) -> DataFrame:
+    """Rejected lines of every applied micro-batch."""
+    path = f"{work}/quarantine"
+    if not store.path_exists(spark, path):
+        return spark.createDataFrame([], load.QUARANTINE)
+    return spark.read.schema(load.QUARANTINE).parquet(path)
