@@ -12,13 +12,13 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineops.functions import facts
 from lineops.functions.facts import FINAL_TASK, SHIFT_MINUTES
 from lineops.operators.dims import log_with_department
-from lineops.operators.reports import _as_date, filter_period, latest_monday, prior_business_day
+from lineops.operators.reports import as_date, filter_period, latest_monday, prior_business_day
 
 CHECK_COLUMNS = ["check_name", "level", "entity_id", "period_start", "value", "threshold", "breached"]
 
@@ -39,7 +39,7 @@ def _check(df: DataFrame, name: str, level: str, entity: Column, period: Column,
 
 
 def _trailing(log: DataFrame, as_of, days: int = 7) -> tuple[DataFrame, dt.date]:
-    d = _as_date(as_of)
+    d = as_date(as_of)
     start = d - dt.timedelta(days=days)
     return filter_period(log, start, d), start
 
@@ -143,8 +143,6 @@ def flag_outliers(df: DataFrame, value: str, keys: list[str] = (), baseline: str
 
     Use on aggregated rows: the window spans each ``keys`` group.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*keys)
     mean = F.avg(value).over(w)
     base = F.col(baseline) if baseline else mean

@@ -10,7 +10,6 @@ on already-aggregated rows.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -472,11 +471,11 @@ def filter_period(log: DataFrame, start, end) -> DataFrame:
 
 def latest_monday(as_of) -> dt.date:
     """The latest Monday on or before ``as_of``."""
-    d = _as_date(as_of)
+    d = as_date(as_of)
     return d - dt.timedelta(days=d.weekday())
 
 
-def _as_date(value) -> dt.date:
+def as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -486,12 +485,12 @@ def _as_date(value) -> dt.date:
 
 def prior_business_day(log: DataFrame, as_of) -> Column:
     """Scalar subquery: the latest logged date before ``as_of``."""
-    return log.where(F.col("task_date") < F.lit(_as_date(as_of))).agg(F.max("task_date")).scalar()
+    return log.where(F.col("task_date") < F.lit(as_date(as_of))).agg(F.max("task_date")).scalar()
 
 
 def named_periods(log: DataFrame, as_of) -> list[tuple[str, Column, Column]]:
     """The half-open date ranges a scorecard can be asked for, relative to ``as_of``."""
-    d = _as_date(as_of)
+    d = as_date(as_of)
     m = latest_monday(d)
     month0 = d.replace(day=1)
     prev_month = (month0 - dt.timedelta(days=1)).replace(day=1)
@@ -516,14 +515,14 @@ def period_task_scorecard(log: DataFrame, task_type: DataFrame, as_of) -> DataFr
     year or the previous month pass the scan filter.
     """
     periods = named_periods(log, as_of)
-    earliest = min(_as_date(as_of).replace(month=1, day=1), latest_monday(as_of) - dt.timedelta(days=7),
-                   (_as_date(as_of).replace(day=1) - dt.timedelta(days=1)).replace(day=1))
+    earliest = min(as_date(as_of).replace(month=1, day=1), latest_monday(as_of) - dt.timedelta(days=7),
+                   (as_date(as_of).replace(day=1) - dt.timedelta(days=1)).replace(day=1))
     tags = F.array(*[
         F.when((F.col("task_date") >= s) & (F.col("task_date") < e), F.struct(F.lit(name).alias("period"), s.alias("period_start")))
         for name, s, e in periods
     ])
     rows = known_task_rows(
-        log.where((F.col("task_date") >= F.lit(earliest)) & (F.col("task_date") < F.lit(_as_date(as_of)))), task_type
+        log.where((F.col("task_date") >= F.lit(earliest)) & (F.col("task_date") < F.lit(as_date(as_of)))), task_type
     )
     tagged = (
         rows.select("*", F.explode(tags).alias("_tag"))
@@ -543,7 +542,7 @@ def task_employee_drilldown(log: DataFrame, employee: DataFrame, department: Dat
                             task_id: str = "T8") -> DataFrame:
     """For one task over the trailing seven days: each employee's rows, late and open counts, on-time percent
     and known departments."""
-    d = _as_date(as_of)
+    d = as_date(as_of)
     rows = filter_period(log.where(F.col("task_id") == task_id), d - dt.timedelta(days=7), d)
     per_emp = rows.groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("tasks"), facts.late_count().alias("late"), facts.open_count().alias("open_rows"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,7 +61,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of a job, under the checkpoint root; a new one unless ``run_id`` is given."""
     return f"{checkpoint_root(spark)}/lineops/{job}/{run_id or uuid.uuid4().hex}"
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or os.path.isabs(path)
