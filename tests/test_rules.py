@@ -325,3 +325,48 @@ def test_itertools_pairs_match_parallel_count(spark):
     want = {(a, b) for a, b in itertools.combinations(ids, 2) if (a, b) not in cl and (b, a) not in cl}
     got = {(r.task_a, r.task_b) for r in process.parallel_tasks(t.task_type, process.prerequisite_closure(edges)).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_alias_resolution_matches_brute_force(spark, folder):
+    t = load_tables(spark, data_dir(folder))
+    names = {}
+    for r in t.task_type.collect():
+        for n in (r.task_id, r.description):
+            if n is not None and py_norm(n):
+                names.setdefault(py_norm(n), set()).add(("task", r.task_id))
+    for r in t.department.collect():
+        for n in (r.dept_id, r.description) + (("qc",) if r.dept_id == "FQC" else ()):
+            if n is not None and py_norm(n):
+                names.setdefault(py_norm(n), set()).add(("department", r.dept_id))
+    want = {}
+    for m in t.entity_mention.collect():
+        hits = {e for e in names.get(py_norm(m.text), set()) if m.entity_type is None or m.entity_type == e[0]}
+        if len(hits) == 1:
+            want[m.mention_id] = ("matched",) + next(iter(hits))
+        else:
+            want[m.mention_id] = ("ambiguous" if hits else "unmatched", None, None)
+    got = {r.mention_id: (r.status, r.entity_kind, r.entity_id)
+           for r in resolve.resolve_aliases(t.entity_mention, t.task_type, t.department).collect()}
+    assert got == want
+
+
+def test_exact_rounding_matches_fractions(spark):
+    import random
+    from fractions import Fraction
+
+    rng = random.Random(11)
+    pairs = [(rng.randint(0, 10**6), rng.randint(1, 10**6)) for _ in range(3000)]
+    pairs += [(n, d) for d in (8, 16, 40, 200, 400, 800) for n in range(0, 3 * d)]
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = df.select("n", "d", metrics.facts.rounded_percent("n", "d").alias("p"),
+                    metrics.facts.rounded_ratio(-F.col("n"), "d").alias("r")).collect()
+
+    def half_away(x: Fraction) -> Fraction:
+        q = abs(x) * 100
+        k = int(q) + (1 if q - int(q) >= Fraction(1, 2) else 0)
+        return Fraction(k if x >= 0 else -k, 100)
+
+    for row in got:
+        assert row.p == float(half_away(Fraction(100 * row.n, row.d))), (row.n, row.d)
+        assert row.r == float(half_away(Fraction(-row.n, row.d))), (row.n, row.d)
