@@ -620,3 +620,16 @@ def task_handoff_gaps(log: DataFrame) -> DataFrame:
         F.max(gap).alias("max_gap_min"),
         facts.count_if(gap < 0).alias("overlaps"),
     )
+
+
+def tasks_by_hour(log: DataFrame, employee: DataFrame, department: DataFrame) -> DataFrame:
+    """Per department of the employee and hour of day the task started (0-23): rows, exact on-time
+    percent and mean duration in whole minutes, to see how load and lateness spread over the shift."""
+    rows = log_with_department(
+        log.select("employee_id", "start_time", "scheduled_end_time", "actual_end_time"), employee, department)
+    return rows.groupBy("dept_id", facts.idiv(F.col("start_time"), F.lit(3600)).cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("task_rows"),
+        facts.on_time_count().alias("_on"),
+        F.avg(facts.duration_min()).alias("avg_duration_min"),
+    ).select("dept_id", "hour", "task_rows", facts.rounded_percent("_on", "task_rows").alias("on_time_pct"),
+             "avg_duration_min")

@@ -391,3 +391,8 @@ def stage_file_report(spark: SparkSession, root: str) -> DataFrame:
 
 def task_handoff_gaps(spark: SparkSession, root: str) -> DataFrame:
     return reports.task_handoff_gaps(load_tables(spark, root).task_log)
+
+
+def tasks_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return reports.tasks_by_hour(t.task_log, t.employee, t.department)
