@@ -35,6 +35,14 @@ RUN_TIMESTAMP = dt.datetime(2024, 1, 1, 6, 0, 0)
 
 # --- publishing -------------------------------------------------------------
 
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Expose the warehouse tables and the four series views by name for ad hoc ``spark.sql``."""
+    for name in WAREHOUSE_TABLES:
+        tables[name].createOrReplaceTempView(name)
+    for view, build in SERIES_VIEWS.items():
+        build(tables).createOrReplaceTempView(view)
+
+
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], namespace: str, location: str) -> DataFrame:
     """Write the four warehouse tables into ``namespace`` (stored under ``location``), replacing earlier
     versions, and register them and the four series views by name.
@@ -44,11 +52,7 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], namespace:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
     for name in WAREHOUSE_TABLES:
         tables[name].write.mode("overwrite").format("parquet").saveAsTable(f"{namespace}.{name}")
-    published = {name: spark.table(f"{namespace}.{name}") for name in WAREHOUSE_TABLES}
-    for name in WAREHOUSE_TABLES:
-        published[name].createOrReplaceTempView(name)
-    for view, build in SERIES_VIEWS.items():
-        build(published).createOrReplaceTempView(view)
+    register_views({name: spark.table(f"{namespace}.{name}") for name in WAREHOUSE_TABLES})
     counts = [spark.table(f"{namespace}.{n}").agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(n).alias("name"), F.lit("table").alias("kind"), "row_count") for n in WAREHOUSE_TABLES]
     counts += [spark.table(v).agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -370,3 +370,25 @@ def test_exact_rounding_matches_fractions(spark):
     for row in got:
         assert row.p == float(half_away(Fraction(100 * row.n, row.d))), (row.n, row.d)
         assert row.r == float(half_away(Fraction(-row.n, row.d))), (row.n, row.d)
+
+
+@pytest.mark.parametrize("name", ["dedupe_task_log", "quarantine_task_log", "employee_scorecard", "output_by_period",
+                                  "task_handoff_gaps", "v_dept_daily_throughput", "avg_cycle_time"])
+def test_more_results_do_not_depend_on_partitioning(spark, name):
+    from lineops.operators import quality
+
+    t = load_tables(spark, data_dir("odd"))
+    fn = {
+        "dedupe_task_log": lambda log: quality.dedupe_task_log(log),
+        "quarantine_task_log": lambda log: quality.quarantine_task_log(log, t.task_type, t.employee),
+        "employee_scorecard": lambda log: reports.employee_scorecard(log),
+        "output_by_period": lambda log: reports.output_by_period(log),
+        "task_handoff_gaps": lambda log: reports.task_handoff_gaps(log),
+        "v_dept_daily_throughput": lambda log: series.v_dept_daily_throughput(log, t.employee, t.department),
+        "avg_cycle_time": lambda log: reports.avg_cycle_time(log),
+    }[name]
+    from tests.compare import assert_same_rows, rows_of_spark
+
+    a = rows_of_spark(fn(t.task_log))
+    b = rows_of_spark(fn(t.task_log.repartition(7, "employee_id").sortWithinPartitions("bike_unit_id")))
+    assert_same_rows(b, a, name)
