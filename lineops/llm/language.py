@@ -118,6 +118,18 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(_predictions(profiles), f"doc_id {id_type}, lang_pred string, score double")
 
 
+def keep_identified(docs: DataFrame, profiles: Profiles, least: float = 0.25) -> DataFrame:
+    """``docs`` without texts that have no letters or resemble no learned language by at least ``least``."""
+    text = docs.columns.index("text")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [profiles.predict(t.as_py()) for t in batch.column(text)]
+            yield batch.filter(pa.array([lang != UNKNOWN and score >= least for lang, score in found], pa.bool_()))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from the documents that are not held out."""
     docs = spark.read.parquet(f"{root}/documents.parquet")

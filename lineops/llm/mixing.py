@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -36,8 +36,13 @@ def source_targets(totals: DataFrame, weights: list[int], share: float, most: fl
                        F.least("most", F.coalesce(level * F.col("weight"), F.col("most"))).alias("target"))
 
 
-def mix(docs: DataFrame, weights: list[int], share: float = 1.5, most: int = 2, seed: int = 11) -> DataFrame:
-    """How often the mix takes each row of ``docs(doc_id, source, size)``, in column ``times``.
+def ticket(seed: int) -> Column:
+    """A document's place between 0 and 2**48 - 1, from its id alone."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - DIGIT_BITS * LEVELS)
+
+
+def plan_mix(docs: DataFrame, weights: list[int], share: float = 1.5, most: int = 2, seed: int = 11) -> DataFrame:
+    """What the mix takes of each source of ``docs(doc_id, source, size)``: all ``whole`` times, and those below ``cut`` once more.
 
     A target of 1.3 times its source takes every document once and three tenths of them twice. Which ones
     is set by a threshold on a hash of ``doc_id``. To find it, sizes are summed by source and hash bucket;
@@ -46,11 +51,10 @@ def mix(docs: DataFrame, weights: list[int], share: float = 1.5, most: int = 2,
     sums are shuffled, and nothing is sorted but at most 4096 of them per source. Sources without words
     get target 0 and their documents are taken as often as whole copies fit: never.
 
-    Give a ``docs`` that is cheap to read again (see ``settled``). Columns: those given, and
-    ``source_size, target, times``.
+    Give a ``docs`` that is cheap to read again (see ``settled``). One row per source:
+    ``source, source_size, target, whole, cut``.
     """
-    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - DIGIT_BITS * LEVELS)
-    docs = docs.withColumn("ticket", ticket)
+    docs = docs.select("source", "size", ticket(seed).alias("ticket"))
     totals = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = settled(source_targets(totals, weights, share, most).withColumn("whole", whole))
@@ -69,11 +73,19 @@ def mix(docs: DataFrame, weights: list[int], share: float = 1.5, most: int = 2,
             .select("of", F.col("b.next").alias("cell"), F.col("b.budget").alias("budget"), F.col("b.n").alias("n")))
     cuts = cells.select("of", (F.col("cell") + (F.col("n") < 2 * F.col("budget")).cast("long")).alias("cut"))
 
-    plan = (targets.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left")
-            .select(F.col("source").alias("of"), "source_size", "target", "whole", "cut"))
-    times = F.col("whole") + F.coalesce((F.col("ticket") < F.col("cut")).cast("long"), F.lit(0))
-    return (docs.join(plan, F.col("source").eqNullSafe(F.col("of")))
-            .withColumn("times", times.cast("long")).drop("of", "whole", "cut", "ticket"))
+    return settled(targets.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left")
+                   .select("source", "source_size", "target", "whole", "cut"))
+
+
+def take(docs: DataFrame, plan: DataFrame, seed: int = 11) -> DataFrame:
+    """``docs`` with a struct ``mix`` of its source's ``source_size`` and ``target`` and how many ``times`` the row is taken.
+
+    The plan has one row per source, so documents are not shuffled.
+    """
+    times = F.col("mix.whole") + F.coalesce((ticket(seed) < F.col("mix.cut")).cast("long"), F.lit(0))
+    plan = plan.select(F.struct("source", "source_size", "target", "whole", "cut").alias("mix"))
+    return (docs.join(plan, docs["source"].eqNullSafe(F.col("mix.source")))
+            .withColumn("mix", F.struct("mix.source_size", "mix.target", times.cast("long").alias("times"))))
 
 
 def sized(docs: DataFrame) -> DataFrame:
@@ -83,5 +95,6 @@ def sized(docs: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """The words that a mix of weights 5, 2, 1 takes from each document."""
-    taken = mix(sized(spark.read.parquet(f"{root}/documents.parquet")), [5, 2, 1])
-    return taken.select("doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"))
+    docs = sized(spark.read.parquet(f"{root}/documents.parquet"))
+    return take(docs, plan_mix(docs, [5, 2, 1])).select(
+        "doc_id", "size", "mix.source_size", "mix.target", (F.col("mix.times") * F.col("size")).alias("taken"))

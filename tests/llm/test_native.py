@@ -8,7 +8,7 @@ import pytest
 
 from lineops.llm.exact import duplicate_groups
 from lineops.llm.licences import NAMES, canonical, flat, known_licences, licence_matches
-from lineops.llm.mixing import mix, sized, source_targets
+from lineops.llm.mixing import plan_mix, sized, source_targets, take
 from lineops.llm.sharding import shuffled_shards
 from tests.llm.rows import documents, odd_rows, prose
 
@@ -87,8 +87,12 @@ def test_targets_equal_repeated_sharing(spark):
 def test_mix_comes_near_its_targets(spark):
     rows = odd_rows() + prose(3, 400)
     docs = documents(spark, rows, clashing=True)
-    got = mix(sized(docs), [5, 2, 1]).collect()
-    again = mix(sized(docs.repartition(3)), [5, 2, 1]).collect()
+
+    def mixed(docs):
+        docs = sized(docs)
+        return take(docs, plan_mix(docs, [5, 2, 1])).select("doc_id", "source", "size", "mix.times", "mix.target").collect()
+
+    got, again = mixed(docs), mixed(docs.repartition(3))
     assert sorted((r.doc_id, r.times) for r in got) == sorted((r.doc_id, r.times) for r in again)
     assert len(got) == len(rows)
     size = {r[0]: len(re.findall(r"[^\x20\x09-\x0d]+", r[1] or "")) for r in rows}
