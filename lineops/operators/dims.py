@@ -116,22 +116,3 @@ def filter_entities(log: DataFrame, employee: DataFrame, department: DataFrame,
             pairs = pairs.where(F.col("dept_id").isin(list(dept_ids)))
         out = out.join(pairs.select("employee_id").distinct(), "employee_id", "left_semi")
     return out
-
-
-# Largest side, in rows, that a join broadcasts after measuring it.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, measured; else unchanged.
-
-    For join sides that are usually small but whose size Spark cannot
-    estimate before running (an aggregate, such as the keys a drop touches or
-    the repeated keys of the log): the side is persisted and counted, so the
-    join broadcasts it without shuffling the large side, and a side over the
-    limit falls back to the shuffle join.
-    """
-    kept = df.persist()
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    return kept

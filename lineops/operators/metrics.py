@@ -13,6 +13,7 @@ standard deviation) are rounded once with ``round``.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -143,6 +144,12 @@ def _attach(log: DataFrame, needs: set[str], task_type: DataFrame | None, employ
     return out
 
 
+def _filter_dimensions(where: Column | str | None) -> list[str]:
+    """The dimensions that a row filter names; text in quotes is a value, not a name."""
+    text = re.sub(r"'[^']*'", "", where) if isinstance(where, str) else str(where)
+    return [d for d in DIMENSIONS if re.search(rf"\b{d}\b", text)]
+
+
 def query_metrics(log: DataFrame, metrics: list[str], by: list[str] = (), where: Column | str | None = None,
                   having: Column | str | None = None, task_type: DataFrame | None = None,
                   employee: DataFrame | None = None, department: DataFrame | None = None,
@@ -150,14 +157,14 @@ def query_metrics(log: DataFrame, metrics: list[str], by: list[str] = (), where:
     """Any named metrics by any named dimensions, with a row filter and a group filter.
 
     ``where`` is applied to log rows (with dimension columns attached) before
-    grouping, ``having`` to the grouped result. Only the dimension tables the
-    requested dimensions need are joined.
+    grouping, ``having`` to the grouped result. Only the dimension tables that
+    the grouping or the row filter needs are joined.
     """
     unknown = [m for m in metrics if m not in METRIC_CATALOG] + [d for d in by if d not in DIMENSIONS]
     if unknown:
         raise ValueError(f"unknown metrics or dimensions: {unknown}")
     needs: set[str] = set()
-    for d in by:
+    for d in {*by, *_filter_dimensions(where)}:
         needs |= DIMENSIONS[d].needs
     rows = _attach(log, needs, task_type, employee, department)
     if where is not None:

@@ -140,6 +140,7 @@ def health_report(log: DataFrame, task_type: DataFrame, baselines: DataFrame, em
 def flag_outliers(df: DataFrame, value: str, keys: list[str] = (), baseline: str | None = None,
                   z_limit: float = 3.0) -> DataFrame:
     """Percent gap to a baseline column (or to the mean over ``keys``), z-score and extreme flags.
+    The gap to a baseline of zero is NULL.
 
     Use on aggregated rows: the window spans each ``keys`` group.
     """
@@ -150,7 +151,7 @@ def flag_outliers(df: DataFrame, value: str, keys: list[str] = (), baseline: str
     z = F.when(sd != 0, (F.col(value) - mean) / sd)
     return df.select(
         "*",
-        (F.lit(100.0) * (F.col(value) - base) / base).alias("pct_gap"),
+        F.try_divide(F.lit(100.0) * (F.col(value) - base), base).alias("pct_gap"),
         z.alias("z"),
         F.coalesce(F.abs(z) > F.lit(z_limit), F.lit(False)).alias("is_outlier"),
         (F.col(value) == F.max(value).over(w)).alias("is_max"),

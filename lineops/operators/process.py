@@ -35,7 +35,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def prerequisite_closure(edges: DataFrame, max_steps: int | None = None) -> DataFrame:
+def prerequisite_closure(edges: DataFrame) -> DataFrame:
     """Every ``(task_id, prerequisite_id)`` joined by a directed path, with the fewest edges and cycle flag.
 
     Paths grow one edge per step by joining the current frontier to the edges;
@@ -57,7 +57,7 @@ def prerequisite_closure(edges: DataFrame, max_steps: int | None = None) -> Data
             .withColumn("depth", F.lit(step))
         )
         nxt = _cut(nxt)
-        if nxt.isEmpty() or (max_steps is not None and step >= max_steps):
+        if nxt.isEmpty():
             break
         reached = _cut(reached.unionByName(nxt))
         frontier = nxt

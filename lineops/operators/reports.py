@@ -511,19 +511,15 @@ def period_task_scorecard(log: DataFrame, task_type: DataFrame, as_of) -> DataFr
     """Per named period and known task: rows, late rows, on-time percent and mean duration.
 
     The log is scanned once: each row is tagged with every period it lies in
-    and the tags are exploded before one aggregation. Only rows of the current
-    year or the previous month pass the scan filter.
+    and the tags are exploded before one aggregation. The prior business day
+    can lie any time before ``as_of``, so no earlier bound is set on dates.
     """
     periods = named_periods(log, as_of)
-    earliest = min(as_date(as_of).replace(month=1, day=1), latest_monday(as_of) - dt.timedelta(days=7),
-                   (as_date(as_of).replace(day=1) - dt.timedelta(days=1)).replace(day=1))
     tags = F.array(*[
         F.when((F.col("task_date") >= s) & (F.col("task_date") < e), F.struct(F.lit(name).alias("period"), s.alias("period_start")))
         for name, s, e in periods
     ])
-    rows = known_task_rows(
-        log.where((F.col("task_date") >= F.lit(earliest)) & (F.col("task_date") < F.lit(as_date(as_of)))), task_type
-    )
+    rows = known_task_rows(log.where(F.col("task_date") < F.lit(as_date(as_of))), task_type)
     tagged = (
         rows.select("*", F.explode(tags).alias("_tag"))
         .where(F.col("_tag").isNotNull())

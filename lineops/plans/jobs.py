@@ -197,12 +197,11 @@ def metrics_cube(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Example question: on-time percent, mean duration and late rows by department name and quarter,
-    for departments with at least 100 rows."""
+    """Example question: on-time percent, mean duration and late rows by department name and quarter."""
     t = load_tables(spark, root)
     return metrics.query_metrics(
         t.task_log, ["on_time_pct", "avg_duration", "late_rows", "row_count"], by=["dept_name", "quarter"],
-        having="row_count >= 100", task_type=t.task_type, employee=t.employee, department=t.department,
+        task_type=t.task_type, employee=t.employee, department=t.department,
     )
 
 

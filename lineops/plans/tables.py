@@ -259,14 +259,19 @@ def write_quarantine(spark: SparkSession, log: DataFrame, task_type: DataFrame,
     kept) and the quarantined rows with their reasons. Returns the quarantined rows read back."""
     flagged = quality.flag_task_log(log, task_type, employee).withColumn("fit", F.size("reasons") == 0)
     path = store.commit_version(spark, table_dir, {"rows": flagged}, partition_by={"rows": ["fit"]})
-    return (spark.read.schema(quality.QUARANTINE_SCHEMA).parquet(f"{path}/rows/fit=false")
-            .select(*[f.name for f in quality.QUARANTINE_SCHEMA.fields]))
+    return _quarantine_rows(spark, path, quality.QUARANTINE_SCHEMA, fit=False)
+
+
+def _quarantine_rows(spark: SparkSession, path: str, schema: T.StructType, fit: bool) -> DataFrame:
+    """One side of a committed quarantine run; a side without rows has no folder and reads as empty."""
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("fit", T.BooleanType())])).parquet(f"{path}/rows")
+    return rows.where(F.col("fit") == fit).select(*[f.name for f in schema.fields])
 
 
 def read_clean_log(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean task log of the newest committed quarantine run."""
     path = store.current_version_path(spark, table_dir)
-    return spark.read.schema(TASK_LOG).parquet(f"{path}/rows/fit=true").select(*[f.name for f in TASK_LOG.fields])
+    return _quarantine_rows(spark, path, TASK_LOG, fit=True)
 
 
 def quarantine_task_log_job(spark: SparkSession, root: str) -> DataFrame:

@@ -18,9 +18,8 @@ from lineops.sources.tables import EMPLOYEE, TASK_LOG
 TASK_LOG_PREFIX = "task_log/"
 EMPLOYEE_PREFIX = "employee/"
 
-# One field: starts at the line start or after a comma and is either a double-quoted
-# string (quotes doubled inside) or a run of non-commas; it ends before a comma or the end.
-_FIELD = '(?:^|(?<=,))("(?:[^"]|"")*"|[^,]*)(?=,|$)'
+# Stands for a comma between fields while a line is split; no valid field holds it.
+_BETWEEN = "\0"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
@@ -39,8 +38,15 @@ def _unquote(f: Column) -> Column:
 
 def raw_fields(line: Column) -> Column:
     """Array of the still-quoted fields of a CSV line (trailing CR removed), split on commas outside
-    double quotes by one left-to-right regular-expression scan."""
-    return F.regexp_extract_all(F.regexp_replace(line, "\r$", ""), F.lit(_FIELD), 1)
+    double quotes. A line whose last quote is not closed has no fields.
+
+    Cut at every quote, the pieces lie outside and inside quotes by turns, wherever in a field a quote
+    stands; a doubled quote leaves an empty piece between. The cost is linear for fields of any length.
+    """
+    pieces = F.split(F.regexp_replace(line, "\r$", ""), '"', -1)
+    outside = F.transform(pieces, lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit(_BETWEEN))).otherwise(piece))
+    closed = F.size(pieces) % 2 == 1
+    return F.when(closed, F.split(F.array_join(outside, '"'), _BETWEEN, -1)).otherwise(F.array().cast("array<string>"))
 
 
 def field(raw: Column, i: int) -> Column:
@@ -48,11 +54,6 @@ def field(raw: Column, i: int) -> Column:
     return _unquote(F.get(raw, i))
 
 
-def split_fields(line: Column) -> Column:
-    """Array of fields of a CSV line: split, unquoted, NULL tokens mapped."""
-    return F.transform(raw_fields(line), _unquote)
-
-
 def time_seconds(s: Column) -> Column:
     """Seconds since midnight of a valid ``HH:MM:SS``, else NULL."""
     ok = s.rlike(_TIME)

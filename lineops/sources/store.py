@@ -78,7 +78,9 @@ def commit_version(spark: SparkSession, table_dir: str, parts: dict[str, DataFra
     existing = versions(spark, table_dir)
     nxt = (existing[-1] + 1) if existing else 1
     target = f"{table_dir}/v{nxt:010d}"
-    if not rename(spark, stage, target):
+    # Renaming onto a folder that another writer made meanwhile would put this version inside it.
+    lost = path_exists(spark, target) or not rename(spark, stage, target)
+    if lost or path_exists(spark, f"{target}/{stage.rpartition('/')[2]}"):
         raise RuntimeError(f"could not commit {target}; another writer may have committed it first")
     return target
 
@@ -121,5 +123,5 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
 
 
 def run_id(ts_col: str = "run_timestamp"):
-    """A path-safe partition value for a run timestamp."""
-    return F.date_format(F.col(ts_col), "yyyyMMdd'T'HHmmss")
+    """A path-safe partition value for a run timestamp, exact to the microsecond."""
+    return F.date_format(F.col(ts_col), "yyyyMMdd'T'HHmmssSSSSSS")

@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lineops.operators.dims import broadcast_if_small
 from lineops.session import checkpoint_root
 from lineops.sources import load, stage, store
 from lineops.sources.tables import STAGE_LINES, TASK_LOG, TASK_LOG_KEY
@@ -85,7 +84,7 @@ def _apply(spark: SparkSession, parsed: DataFrame, copies: DataFrame, log_dir: s
            quarantine_dir: str) -> None:
     key = list(TASK_LOG_KEY)
     winners = load.upsert_winners(parsed.where("ok"), key, LOG_COLUMNS)
-    keys = broadcast_if_small(winners.select(*key))
+    keys = winners.select(*key)
     current = read_partitioned_log(spark, log_dir)
     dates = (
         current.select(*key, "task_date").join(keys, key, "left_semi").select("task_date")
