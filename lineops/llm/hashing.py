@@ -10,8 +10,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Bytes that are hashed in one go; a longer word is hashed alone.
-SPAN = 1 << 20
+#: Bytes that are hashed in one go, few enough for the processor's cache; a longer word is hashed alone.
+SPAN = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -41,7 +41,7 @@ def _power(name: str, base: np.uint64, n: int) -> np.ndarray:
     return _powers[name]
 
 
-def slices(column: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def slices(column: pa.Array, limit: int = SPAN) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of texts of about ``limit`` bytes together: first row, offsets, bytes. Nulls are empty."""
     column = column.fill_null("")
     if isinstance(column, pa.ChunkedArray):
@@ -99,6 +99,14 @@ def ngrams(word: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.n
     return mixed(total[first]), first
 
 
+def distinct(value: np.ndarray) -> np.ndarray:
+    """The different values in ascending order; for short arrays much faster than ``np.unique``."""
+    ranked = np.sort(value)
+    new = np.ones(len(ranked), bool)
+    np.not_equal(ranked[1:], ranked[:-1], out=new[1:])
+    return ranked[new]
+
+
 def repeated(value: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which values occur more than once in their text, and which of them are not the first to do so."""
     key = value ^ mixed(text.astype(np.uint64) + np.uint64(1))

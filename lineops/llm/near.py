@@ -50,7 +50,7 @@ def shingle_sets(offsets: np.ndarray, data: np.ndarray, common: np.ndarray | Non
             few = word[words[i]:words[i + 1]]
             sets.append(hashing.ngrams(few, np.zeros(len(few)), len(few))[0] + np.uint64(len(few)) >> np.uint64(1))
         else:
-            sets.append(np.unique(value[bounds[i]:bounds[i + 1]]))
+            sets.append(hashing.distinct(value[bounds[i]:bounds[i + 1]]))
     return sets
 
 

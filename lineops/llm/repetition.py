@@ -23,9 +23,8 @@ _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 def _covered(first: np.ndarray, flagged: np.ndarray, n: int, words: int) -> np.ndarray:
     """The words that lie in a flagged run of ``n`` words."""
-    edge = np.zeros(words + 1, np.int64)
-    np.add.at(edge, first[flagged], 1)
-    np.subtract.at(edge, np.minimum(first[flagged] + n, words), 1)
+    start = first[flagged]
+    edge = np.bincount(start, minlength=words + 1) - np.bincount(np.minimum(start + n, words), minlength=words + 1)
     return np.cumsum(edge[:-1]) > 0
 
 
