@@ -2,30 +2,70 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineops.llm.columns import settled
 
 
+#: Links that a task holds before it reduces them.
+HELD = 1 << 20
+
+
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the same ids as ``a - b`` do, each from an id to the smallest one it is connected to."""
+    ids, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = at[:len(a)], at[len(a):]
+    root = np.arange(len(ids))
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+        left, right = root[left], root[right]
+        apart = left != right
+        left, right = left[apart], right[apart]
+    joined = root != np.arange(len(ids))
+    return ids[joined], ids[root[joined]]
+
+
+def _reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links of one task as stars."""
+    held, waiting, n = (np.zeros(0, np.int64),) * 2, [], 0
+    for batch in batches:
+        waiting.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
+        n += len(batch)
+        if n >= max(HELD, len(held[0])):
+            held, waiting, n = stars(*map(np.concatenate, zip(held, *waiting))), [], 0
+    a, b = stars(*map(np.concatenate, zip(held, *waiting)))
+    for first in range(0, len(a), HELD):
+        yield pa.RecordBatch.from_arrays([pa.array(a[first:first + HELD]), pa.array(b[first:first + HELD])], ["a", "b"])
+
+
 def components(links: DataFrame) -> DataFrame:
-    """``id, component`` for every end of ``links(a, b)``: the same component for all that links connect.
+    """``id, component`` for every end of ``links(a, b)``, all of type long: the same component for all that links connect.
 
-    In every round each node joins the neighbour that comes first in an order drawn anew, and the links
-    between the joined nodes are kept. Chains, stars and dense groups all shrink by a constant factor a
-    round; only nodes and links are shuffled, never whole groups.
+    In every round each task first reduces the links it holds to stars around the smallest ids. Then each
+    node joins the neighbour that comes first, and the links between the joined nodes are kept. First is by
+    turns the smallest id, which ends groups whose links were in one task, and the lowest in an order drawn
+    anew, by which chains, stars and dense groups all shrink by a constant factor. Only nodes and links are
+    shuffled, never whole groups.
     """
-    left = settled(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    reduced = lambda pairs: settled(pairs.distinct().mapInArrow(_reduced, "a long, b long"))
+    left = reduced(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     labels, draw = None, 0
     while not left.isEmpty():
         draw += 1
         ends = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        order = lambda c: F.struct(F.xxhash64(F.lit(draw), c).alias("order"), F.col(c).alias("id"))
+        order = lambda c: F.struct((F.col(c) if draw % 2 else F.xxhash64(F.lit(draw), c)).alias("order"), F.col(c).alias("id"))
         up = ends.groupBy(F.col("a").alias("id")).agg(F.min(F.least(order("a"), order("b")))["id"].alias("up"))
         up = settled(up.join(up.select(F.col("id").alias("up"), F.col("up").alias("top")), "up").select("id", F.col("top").alias("up")))
         a, b = up.select(F.col("id").alias("a"), F.col("up").alias("ua")), up.select(F.col("id").alias("b"), F.col("up").alias("ub"))
-        left = settled(left.join(a, "a").join(b, "b").where("ua != ub")
-                       .select(F.greatest("ua", "ub").alias("a"), F.least("ua", "ub").alias("b")).distinct())
+        left = reduced(left.join(a, "a").join(b, "b").where("ua != ub")
+                       .select(F.greatest("ua", "ub").alias("a"), F.least("ua", "ub").alias("b")))
         if labels is None:
             labels = up.withColumnRenamed("up", "component")
         else:
