@@ -15,10 +15,27 @@ from lineops.llm.columns import is_held_out
 from lineops.session import work_dir
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``dropped``."""
-    dropped = dropped.select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``_key`` of its own for each row, which sorts by ``doc_id``, rows without one last.
+
+    Ids can repeat or be null, so they do not tell rows apart. The keys are written with the rows, so that a
+    task that runs again sees the same ones.
+    """
+    folder = work_dir(spark, "keyed")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    docs.withColumn("_key", key).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """The texts of ``keyed`` with the key of their row as ``doc_id``."""
+    return keyed.select(F.col("_key").alias("doc_id"), "text")
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``keyed`` without the rows whose key is a ``doc_id`` of ``dropped``, and without the keys."""
+    dropped = dropped.select(F.col("doc_id.row").alias("dropped_row"))
+    return keyed.join(dropped, F.col("_key.row") == F.col("dropped_row"), "left_anti").drop("_key")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -28,12 +45,14 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of texts that are equal but for blanks."""
-    return _without(docs, exact.duplicate_groups(docs).where("NOT kept"))
+    keyed = _with_keys(spark, docs)
+    return _without(keyed, exact.duplicate_groups(_by_key(keyed)).where("NOT kept"))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest id."""
-    return _without(docs, near.near_duplicates(docs).where("component_id != doc_id"))
+    keyed = _with_keys(spark, docs)
+    return _without(keyed, near.near_duplicates(_by_key(keyed)).where("component_id != doc_id"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

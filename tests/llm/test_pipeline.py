@@ -30,6 +30,25 @@ def test_stages_drop_what_they_should(spark, tmp_path):
     assert all(len(np.frombuffer(r.ids, "<u4")) == r.n_tokens > 0 for r in tokens)
 
 
+def test_duplicates_are_dropped_by_row_not_by_id(spark):
+    import random
+    rng = random.Random(3)
+    a, b, c, d, e = (" ".join(words(rng, 100, 10**6)) for _ in range(5))
+
+    def left(stage, rows):
+        return sorted(((r.doc_id, r.text) for r in stage(spark, documents(spark, [(*r, "en", "s", 0) for r in rows]), "").collect()),
+                      key=str)
+
+    # A row loaded twice, a row without id that loses to a longer copy, and an id that two texts share.
+    exact = [(1, a), (1, a), (None, b), (2, b + "  "), (None, c), (3, d), (3, e), (4, d + " ")]
+    assert left(corpus_pipeline.one_of_equal_texts, exact) == sorted(
+        [(1, a), (2, b + "  "), (None, c), (3, e), (4, d + " ")], key=str)
+    near = [(1, a), (1, a), (None, b + " more"), (2, b), (None, c), (None, c + " more"), (3, d), (4, e), (4, d + " more")]
+    got = left(corpus_pipeline.one_of_near_duplicates, near)
+    assert [r for r in got if not r[1].startswith(c)] == sorted([(1, a), (2, b), (3, d), (4, e)], key=str)
+    assert len(got) == 5
+
+
 def test_odd_and_no_documents(spark, tmp_path):
     for name, rows in (("odd", odd_rows()), ("none", [])):
         documents(spark, rows, clashing=True).write.parquet(f"{tmp_path}/{name}/documents.parquet")
