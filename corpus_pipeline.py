@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineops.llm import bpe, exact, language, mixing, near
-from lineops.llm.columns import is_held_out
+from lineops.llm.columns import is_held_out, settled
 from lineops.session import work_dir
 
 
@@ -40,7 +40,8 @@ def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents written in a language that the labelled documents have; texts without letters go."""
-    return language.keep_identified(docs, language.learn_profiles(docs.where(~is_held_out())))
+    labelled = settled(language.labelled_sample(docs.where(~is_held_out())))
+    return language.keep_identified(docs, language.learn_profiles(labelled), language.learn_limits(labelled))
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

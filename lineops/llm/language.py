@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,8 +17,11 @@ UNKNOWN = "und"
 #: N-grams that a profile ranks, for languages and documents alike.
 RANKS = 400
 _SPACE = 32
-# For each character of the basic plane its lower-case form if it is a letter, else a space.
-_LETTER = np.array([ord(chr(i).lower()[0]) if chr(i).isalpha() else _SPACE for i in range(1 << 16)], np.uint64)
+_BITS = np.uint64(21)
+#: Classes of text length: a text of n n-grams is in class ``n.bit_length()``.
+LENGTHS = 40
+# For each character its lower-case form if it is a letter, else a space.
+_LETTER = np.array([ord(c.lower()[0]) if c.isalpha() else _SPACE for c in map(chr, range(sys.maxunicode + 1))], np.uint32)
 
 
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -26,12 +30,12 @@ def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     Anything between letters counts as one blank, so n-grams also tell how words begin and end.
     """
     points = np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), np.uint32)
-    letter = _LETTER[np.where(points < 1 << 16, points, _SPACE)]
+    letter = _LETTER[points].astype(np.uint64)
     blank = letter == _SPACE
     letter = letter[~blank | np.append(True, ~blank[:-1])]
     one = letter[letter != _SPACE]
-    two = letter[:-1] << np.uint64(16) | letter[1:]
-    three = two[:-1] << np.uint64(16) | letter[2:]
+    two = letter[:-1] << _BITS | letter[1:]
+    three = two[:-1] << _BITS | letter[2:]
     return np.unique(np.concatenate([one, two, three]), return_counts=True)
 
 
@@ -53,31 +57,47 @@ class Profiles:
         for k, name in enumerate(self.languages):
             self.rank[np.searchsorted(self.known, grams[name]), k] = np.arange(len(grams[name]))
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The nearest language and how near it is: 1 for the same ranks, 0 if no n-gram is shared."""
+    def scores(self, text: str | None) -> tuple[np.ndarray, int] | None:
+        """How near each language is, 1 for the same ranks and 0 if no n-gram is shared, and the text's class of length.
+
+        None for a text without letters, or if no language is known.
+        """
         if not self.languages or not text or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0
-        mine = ranked(*gram_counts(text))
-        if not len(mine):
-            return self.languages[0], 0.0
+            return None
+        gram, count = gram_counts(text)
+        mine = ranked(gram, count)
         at = np.searchsorted(self.known, mine)
         at[self.known[np.minimum(at, len(self.known) - 1)] != mine] = len(self.known)
         theirs = self.rank[at]
         out_of_place = np.where(theirs < 0, RANKS, np.abs(theirs - np.arange(len(mine))[:, None])).sum(axis=0)
-        best = int(np.argmin(out_of_place))
-        return self.languages[best], 1.0 - float(out_of_place[best]) / (RANKS * len(mine))
+        return 1.0 - out_of_place / (RANKS * len(mine)), int(count.sum()).bit_length()
 
+    def predict(self, text: str | None) -> tuple[str, float]:
+        """The nearest language and how near it is."""
+        found = self.scores(text)
+        if found is None:
+            return UNKNOWN, 0.0
+        best = int(np.argmax(found[0]))
+        return self.languages[best], float(found[0][best])
 
-def learn_profiles(examples: DataFrame, per_language: int = 2000) -> Profiles:
-    """Profiles from ``examples(doc_id, text, lang)``; rows without text or language are left out.
 
-    About ``per_language`` documents of each language are read, chosen by a hash of their id; a language
-    with fewer gives all. N-grams are summed on the executors, and the driver gets the ranked ones.
+def labelled_sample(examples: DataFrame, per_language: int = 2000) -> DataFrame:
+    """``doc_id, text, lang`` of about ``per_language`` documents of each language, chosen by a hash of their id.
+
+    A language with fewer gives all; rows without text or language are left out. A sample of a sample is the same.
     """
     examples = examples.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     sizes = examples.groupBy("lang").agg(F.count("*").alias("of"))
     draw = F.pmod(F.xxhash64(F.lit("language sample"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = examples.join(F.broadcast(sizes), "lang").where(draw * F.col("of") < per_language).select("lang", "text")
+    return examples.join(F.broadcast(sizes), "lang").where(draw * F.col("of") < per_language).select("doc_id", "text", "lang")
+
+
+def learn_profiles(examples: DataFrame, per_language: int = 2000) -> Profiles:
+    """Profiles from a sample of ``examples(doc_id, text, lang)``.
+
+    N-grams are summed on the executors, and the driver gets the ranked ones.
+    """
+    sample = labelled_sample(examples, per_language).select("lang", "text")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,6 +119,38 @@ def learn_profiles(examples: DataFrame, per_language: int = 2000) -> Profiles:
     return Profiles({lang: np.array(g, np.uint64) for lang, g in grams.items()})
 
 
+def learn_limits(examples: DataFrame, per_language: int = 2000) -> dict[str, np.ndarray]:
+    """For each language the score that a text of each class of length must reach to pass as written in it.
+
+    Scores depend on the script and on the length: a language of many letters shares few n-grams with its own
+    profile, above all in short texts. So half of the labelled texts are scored by what the other half teaches,
+    whole and cut in half again and again, and the limit is half of what 99 in 100 of them reach. Texts longer
+    than all labelled ones need what the longest need. A language with too few texts to score has the lowest
+    limits of the others.
+    """
+    sample = labelled_sample(examples, per_language)
+    part = F.pmod(F.xxhash64("text"), F.lit(2))
+    profiles = learn_profiles(sample.where(part == 0), per_language)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                while lang in profiles.languages and (found := profiles.scores(text)):
+                    rows.append((lang, found[1], float(found[0][profiles.languages.index(lang)])))
+                    text = text[:len(text) // 2]
+            yield pa.RecordBatch.from_pylist([dict(zip(["lang", "length", "score"], row)) for row in rows], pa.schema(
+                [("lang", pa.string()), ("length", pa.int32()), ("score", pa.float64())]))
+
+    found = (sample.where(part == 1).select("lang", "text").mapInArrow(scored, "lang string, length int, score double")
+             .groupBy("lang", "length").agg(F.percentile_approx("score", 0.01).alias("low")).orderBy("lang", "length").collect())
+    limits: dict[str, np.ndarray] = {}
+    for r in found:
+        limits.setdefault(r.lang, np.zeros(LENGTHS))[r.length:] = r.low / 2
+    lowest = np.min([*limits.values()], axis=0) if limits else np.zeros(LENGTHS)
+    return {r.lang: limits.get(r.lang, lowest) for r in sample.select("lang").distinct().collect()}
+
+
 def _predictions(profiles: Profiles) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         for batch in batches:
@@ -118,14 +170,18 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(_predictions(profiles), f"doc_id {id_type}, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, profiles: Profiles, least: float = 0.25) -> DataFrame:
-    """``docs`` without texts that have no letters or resemble no learned language by at least ``least``."""
+def keep_identified(docs: DataFrame, profiles: Profiles, limits: dict[str, np.ndarray]) -> DataFrame:
+    """``docs`` without texts that have no letters or reach the limit of no learned language."""
     text = docs.columns.index("text")
+    least = np.array([limits[lang] for lang in profiles.languages])
+
+    def passes(text: str | None) -> bool:
+        found = profiles.scores(text)
+        return found is not None and bool((found[0] >= least[:, found[1]]).any())
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [profiles.predict(t.as_py()) for t in batch.column(text)]
-            yield batch.filter(pa.array([lang != UNKNOWN and score >= least for lang, score in found], pa.bool_()))
+            yield batch.filter(pa.array([passes(t.as_py()) for t in batch.column(text)], pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)
 

@@ -26,6 +26,22 @@ def test_language_of_unseen_and_odd_texts(spark):
     assert language.learn_profiles(documents(spark, [])).predict("text") == ("und", 0.0)
 
 
+def test_texts_of_large_alphabets_and_all_planes_stay(spark):
+    rng = random.Random(3)
+    # Made-up texts: frequent and rare letters of a large alphabet, and of one beyond the basic plane.
+    many = lambda n: "".join(chr(0x4E00 + int(3000 * rng.random() ** 4)) for _ in range(n))
+    high = lambda n: " ".join("".join(chr(0x10428 + rng.randrange(20)) for _ in range(4)) for _ in range(n // 5))
+    write = {"aa": lambda n: sentence(rng, "aa", n // 5), "many": many, "high": high}
+    known = documents(spark, [(i, write[lang](rng.randrange(500, 1500)), lang, "", 0) for i, lang in enumerate([*write] * 60)])
+    new = [(1000 + i, write[lang](rng.randrange(100, 200)), lang, "", 0) for i, lang in enumerate([*write] * 40)]
+    foreign = [(2000 + i, "".join(chr(0x0E01 + rng.randrange(40)) for _ in range(150)), None, "", 0) for i in range(20)]
+    profiles = language.learn_profiles(known)
+    assert all(profiles.predict(text)[0] == lang for _, text, lang, *_ in new)
+    kept = language.keep_identified(documents(spark, new + foreign), profiles, language.learn_limits(known))
+    assert sorted(r.doc_id for r in kept.collect()) == [r[0] for r in new]
+    assert min(profiles.predict(text)[1] for _, text, lang, *_ in new if lang == "many") < 0.25
+
+
 def test_quality_of_unseen_and_odd_texts(spark):
     rng = random.Random(2)
 
