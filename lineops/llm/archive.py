@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineops.session import work_dir
@@ -88,12 +88,18 @@ def _frames(dictionary: bytes, date: str) -> Callable[[Iterator[pa.RecordBatch]]
     return run
 
 
+def _payload() -> Column:
+    return F.coalesce("html", F.lit("")).cast("binary")
+
+
 def revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """``page_id, refers_to`` of pages whose payload, of ``least_bytes`` or more, an earlier id also has."""
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    digests = pages.where(F.octet_length(payload) >= least_bytes).select("page_id", F.sha2(payload, 256).alias("digest"))
+    """``page_id, digest, refers_to`` of pages whose payload, of ``least_bytes`` or more, a smaller id also has.
+
+    Pages can share an id and differ in payload, so it takes the digest to tell which of them is meant.
+    """
+    digests = pages.where(F.octet_length(_payload()) >= least_bytes).select("page_id", F.sha2(_payload(), 256).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return digests.join(first, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(first, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "2024-01-01T00:00:00Z") -> None:
@@ -104,7 +110,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
     Spark's partitions. They bear Spark's file names and can be read by any WARC reader that knows Zstandard.
     """
     dictionary = train_dictionary(pages, date)
-    rows = (pages.select("page_id", "url", "html").join(revisits(pages, least_bytes), "page_id", "left")
+    rows = (pages.select("page_id", "url", "html", F.sha2(_payload(), 256).alias("digest"))
+            .join(revisits(pages, least_bytes), ["page_id", "digest"], "left")
             .select("page_id", "url", "html", "refers_to"))
     (rows.mapInArrow(_frames(dictionary, date), "frame binary").select(F.col("frame").cast("string"))
      .write.option("lineSep", EMPTY_FRAME).text(path))

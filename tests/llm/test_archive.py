@@ -38,6 +38,15 @@ def test_round_trip(spark, tmp_path, least):
     assert stored["<urn:page:2>"] == page.encode() and stored["<urn:page:6>"] == b"\0\n"
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark, tmp_path):
+    rows = [(1, "u", "first", 0, "", 0), (2, "u", "first", 0, "", 0), (2, "u", "second", 0, "", 0), (3, "u", "third", 0, "", 0),
+            (4, "u", "first", 0, "", 0), (4, "u", "third", 0, "", 0)]
+    write_archives(spark.createDataFrame(rows, PAGE), f"{tmp_path}/a")
+    got = sorted((r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in read_archives(spark, f"{tmp_path}/a").collect())
+    refers = [None, 1, None, None, 1, 3]
+    assert got == sorted((r[0], digest(r[2]), "revisit" if to else "response", to) for r, to in zip(rows, refers))
+
+
 def test_dictionary_makes_archives_smaller(spark, tmp_path):
     rows = [(i, f"http://a/{i}", f"<html><head><title>{i * 7919}</title></head><body class='main'>{i ** 3}</body></html>", 0, "", 0) for i in range(2000)]
     write_archives(spark.createDataFrame(rows, PAGE).coalesce(1), f"{tmp_path}/a")
