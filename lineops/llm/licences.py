@@ -19,6 +19,7 @@ SAME_WORDS = {
 
 #: Licences whose short statements are looked for, by the names that people write.
 NAMES = {
+    "AGPL-3.0": ["gnu affero general public license version 3", "gnu affero general public license v3 0", "agpl version 3", "agplv3"],
     "Apache-2.0": ["apache license version 2 0", "apache license 2 0", "apache 2 0 license"],
     "BSD-2-Clause": ["bsd 2 clause license", "2 clause bsd license"],
     "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license"],
@@ -26,13 +27,20 @@ NAMES = {
     "CC-BY-NC-4.0": ["cc by nc 4 0", "creative commons attribution noncommercial 4 0 international license"],
     "CC-BY-SA-4.0": ["cc by sa 4 0", "creative commons attribution sharealike 4 0 international license"],
     "CC0-1.0": ["cc0 1 0", "cc0 1 0 universal"],
+    "EPL-2.0": ["eclipse public license version 2 0", "eclipse public license v 2 0", "eclipse public license 2 0", "epl 2 0"],
     "GPL-2.0": ["gnu general public license version 2", "gpl version 2", "gplv2"],
     "GPL-3.0": ["gnu general public license version 3", "gpl version 3", "gplv3"],
     "ISC": ["isc license"],
+    "LGPL-2.1": ["gnu lesser general public license version 2 1", "gnu lesser general public license v2 1", "lgpl version 2 1", "lgplv2 1"],
     "LGPL-3.0": ["gnu lesser general public license version 3", "lgplv3"],
     "MIT": ["mit license"],
     "MPL-2.0": ["mozilla public license version 2 0", "mpl 2 0"],
+    "OFL-1.1": ["sil open font license version 1 1", "sil open font license 1 1"],
+    "Unlicense": ["unlicense"],
+    "Zlib": ["zlib license"],
 }
+#: SPDX tags of GNU licences also say whether later versions may be chosen.
+TAGS = {k: [k, f"{k}-only", f"{k}-or-later"] if "GPL" in k else [k] for k in NAMES}
 OPENINGS = ["", "licensed", "released", "distributed", "available", "this work is licensed", "this file is licensed",
             "this software is licensed", "this project is licensed", "this document is licensed"]
 
@@ -69,8 +77,8 @@ def known_licences(spark: SparkSession) -> DataFrame:
                   .select("licence", F.explode(F.array(
                       F.concat_ws(" under ", F.nullif("o", F.lit("")), "name"),
                       F.concat_ws(" under the ", F.nullif("o", F.lit("")), "name"))).alias("text")))
-    tags = one.select(F.explode(F.array(*map(F.lit, [*NAMES]))).alias("licence")).select(
-        "licence", F.concat(F.lit("SPDX-License-Identifier: "), "licence").alias("text"))
+    tags = one.select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("licence"), F.lit(f"SPDX-License-Identifier: {tag}").alias("text")) for k, all_ in TAGS.items() for tag in all_])))
     return (one.select(F.inline(full)).unionByName(statements).unionByName(tags)
             .select(F.sha2(flat(canonical(F.col("text"))), 256).alias("digest"), "licence").distinct())
 
@@ -79,7 +87,7 @@ def licence_matches(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Documents whose whole text, or a line of it, is a known licence or statement of one.
 
     One row per document and licence: ``doc_id, licence, whole_text, n_lines``. Null and empty texts match
-    nothing. ``known`` holds one row per digest and is small by nature (there are some hundred licences).
+    nothing. ``known`` holds one row per digest and is small by nature.
     """
     units = docs.select("doc_id", canonical(text_or_empty()).alias("text")).select("doc_id", F.explode(F.concat(
         F.array(F.struct(F.lit(True).alias("whole"), F.col("text"))),

@@ -119,6 +119,17 @@ def test_licences_are_found_whole_and_by_line(spark):
     assert licence_matches(documents(spark, []), known).count() == 0
 
 
+def test_common_licences_and_current_tags_are_known(spark):
+    from importlib import resources
+    whole = {n: resources.files("lineops.llm").joinpath(f"licences/{n}.txt").read_text(encoding="utf-8")
+             for n in ("CC-BY-SA-4.0", "EPL-2.0", "OFL-1.1", "Unlicense", "Zlib")}
+    lines = {"GPL-3.0": "// SPDX-License-Identifier: GPL-3.0-or-later", "GPL-2.0": "# SPDX-License-Identifier: GPL-2.0-only",
+             "LGPL-2.1": "Licensed under the GNU Lesser General Public License, version 2.1.", "AGPL-3.0": "SPDX-License-Identifier: AGPL-3.0-only"}
+    texts = [*whole.items(), *((n, f"Some code.\n{line}\n") for n, line in lines.items())]
+    got = licence_matches(documents(spark, [(i, t, None, None, 0) for i, (_, t) in enumerate(texts)]), known_licences(spark)).collect()
+    assert {(i, n, n in whole) for i, (n, _) in enumerate(texts)} <= {(r.doc_id, r.licence, r.whole_text) for r in got}
+
+
 def test_canonical_text(spark):
     one = spark.createDataFrame([("Copyright (c) 2020 X\nAll rights reserved.\nThe  Licence, per cent!",)], "t string")
     assert one.select(flat(canonical(one.t)).alias("c")).first().c == "the license percent"
