@@ -71,15 +71,12 @@ def prerequisite_closure(edges: DataFrame) -> DataFrame:
 def parallel_tasks(task_type: DataFrame, closure: DataFrame) -> DataFrame:
     """Unordered pairs of different tasks where neither is a prerequisite of the other.
 
-    The candidate partners of a task are the task IDs sorting after it, taken
-    from one scalar subquery (the list of task types), so no table is joined
-    with itself; the closure is then removed in both directions with anti-joins.
+    Each task is joined to the tasks whose IDs sort after its own; the closure
+    is then removed in both directions with anti-joins.
     """
     ids = task_type.select("task_id").where(F.col("task_id").isNotNull()).distinct()
-    all_ids = ids.agg(F.sort_array(F.collect_list("task_id"))).scalar()
-    pairs = ids.select(F.col("task_id").alias("task_a"), F.explode(all_ids).alias("task_b")).where(
-        F.col("task_a") < F.col("task_b")
-    )
+    pairs = ids.select(F.col("task_id").alias("task_a")).join(
+        ids.select(F.col("task_id").alias("task_b")), F.col("task_a") < F.col("task_b"))
     fwd = closure.select(F.col("task_id").alias("task_a"), F.col("prerequisite_id").alias("task_b"))
     bwd = closure.select(F.col("prerequisite_id").alias("task_a"), F.col("task_id").alias("task_b"))
     return pairs.join(fwd, ["task_a", "task_b"], "left_anti").join(bwd, ["task_a", "task_b"], "left_anti")

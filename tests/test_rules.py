@@ -392,3 +392,10 @@ def test_more_results_do_not_depend_on_partitioning(spark, name):
     a = rows_of_spark(fn(t.task_log))
     b = rows_of_spark(fn(t.task_log.repartition(7, "employee_id").sortWithinPartitions("bike_unit_id")))
     assert_same_rows(b, a, name)
+
+
+def test_parallel_tasks_gather_no_list_of_all_tasks(spark):
+    tasks = spark.createDataFrame([("T1", None), ("T2", "T1"), ("T3", "T1"), (None, None)], "task_id string, precedence string")
+    pairs = process.parallel_tasks(tasks, process.prerequisite_closure(process.task_prerequisites(tasks)))
+    assert [(r.task_a, r.task_b) for r in pairs.collect()] == [("T2", "T3")]
+    assert "collect_list" not in pairs._jdf.queryExecution().optimizedPlan().toString()
