@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lineops.llm.columns import settled
 
 
-#: Links that a task holds before it reduces them.
+#: Links that a task holds before it reduces them, and that one task may join at the end.
 HELD = 1 << 20
 
 
@@ -45,30 +45,41 @@ def _reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a[first:first + HELD]), pa.array(b[first:first + HELD])], ["a", "b"])
 
 
-def components(links: DataFrame) -> DataFrame:
+def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every end of the links of one task with the smallest id it is connected to."""
+    for batch in _reduced(batches):
+        a, b = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        centres = np.unique(b)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([a, centres])), pa.array(np.concatenate([b, centres]))], ["id", "component"])
+
+
+def components(links: DataFrame, held: int = HELD) -> DataFrame:
     """``id, component`` for every end of ``links(a, b)``, all of type long: the same component for all that links connect.
 
-    In every round each task first reduces the links it holds to stars around the smallest ids. Then each
-    node joins the neighbour that comes first, and the links between the joined nodes are kept. First is by
-    turns the smallest id, which ends groups whose links were in one task, and the lowest in an order drawn
-    anew, by which chains, stars and dense groups all shrink by a constant factor. Only nodes and links are
-    shuffled, never whole groups.
+    Each task first reduces the links it holds to stars around the smallest ids. While more than ``held``
+    links are left, they are contracted in rounds: each node joins the neighbour that comes first in an order
+    drawn anew, by which chains, stars and dense groups all shrink by a constant factor, and the links between
+    the joined nodes are kept. Only nodes and links are shuffled, never whole groups. The last ``held`` links,
+    some 16 MB, are joined by one task.
     """
-    reduced = lambda pairs: settled(pairs.distinct().mapInArrow(_reduced, "a long, b long"))
-    left = reduced(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    reduced = lambda pairs: settled(pairs.mapInArrow(_reduced, "a long, b long"))
+    left = reduced(links.where("a != b").select("a", "b"))
     labels, draw = None, 0
-    while not left.isEmpty():
+    while left.count() > held:
         draw += 1
         ends = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        order = lambda c: F.struct((F.col(c) if draw % 2 else F.xxhash64(F.lit(draw), c)).alias("order"), F.col(c).alias("id"))
+        order = lambda c: F.struct(F.xxhash64(F.lit(draw), c).alias("order"), F.col(c).alias("id"))
         up = ends.groupBy(F.col("a").alias("id")).agg(F.min(F.least(order("a"), order("b")))["id"].alias("up"))
         up = settled(up.join(up.select(F.col("id").alias("up"), F.col("up").alias("top")), "up").select("id", F.col("top").alias("up")))
         a, b = up.select(F.col("id").alias("a"), F.col("up").alias("ua")), up.select(F.col("id").alias("b"), F.col("up").alias("ub"))
-        left = reduced(left.join(a, "a").join(b, "b").where("ua != ub")
-                       .select(F.greatest("ua", "ub").alias("a"), F.least("ua", "ub").alias("b")))
-        if labels is None:
-            labels = up.withColumnRenamed("up", "component")
-        else:
-            step = up.withColumnRenamed("id", "component")
-            labels = labels.join(step, "component", "left").select("id", F.coalesce("up", "component").alias("component"))
-    return left.select(F.col("a").alias("id"), F.col("b").alias("component")) if labels is None else settled(labels)
+        left = reduced(left.join(a, "a").join(b, "b").where("ua != ub").select(F.col("ua").alias("a"), F.col("ub").alias("b")))
+        labels = _relabelled(labels, up.withColumnRenamed("up", "component"))
+    return settled(_relabelled(labels, left.coalesce(1).mapInArrow(_labelled, "id long, component long")))
+
+
+def _relabelled(labels: DataFrame | None, step: DataFrame) -> DataFrame:
+    """``labels`` after their components were joined as ``step(id, component)`` says."""
+    if labels is None:
+        return step
+    step = step.select(F.col("id").alias("component"), F.col("component").alias("up"))
+    return labels.join(step, "component", "left").select("id", F.coalesce("up", "component").alias("component"))

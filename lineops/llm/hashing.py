@@ -23,6 +23,11 @@ BLANK[[9, 10, 11, 12, 13, 32]] = True
 _powers: dict[str, np.ndarray] = {}
 
 
+def lowered(data: np.ndarray) -> bytes:
+    """The bytes with letters A to Z in lower case."""
+    return _LOWER[data].tobytes()
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spreads every bit of 64-bit values over all others, one to one."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

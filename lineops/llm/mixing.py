@@ -36,13 +36,18 @@ def source_targets(totals: DataFrame, weights: list[int], share: float, most: fl
                        F.least("most", F.coalesce(level * F.col("weight"), F.col("most"))).alias("target"))
 
 
+def stand_in() -> Column:
+    """What tells documents without a ``doc_id`` apart: a hash of the text; null for all others."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+
+
 def ticket(seed: int) -> Column:
-    """A document's place between 0 and 2**48 - 1, from its id alone."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - DIGIT_BITS * LEVELS)
+    """A document's place between 0 and 2**48 - 1, from its id alone, or from its ``stand_in`` if it has none."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "stand_in"), 64 - DIGIT_BITS * LEVELS)
 
 
 def plan_mix(docs: DataFrame, weights: list[int], share: float = 1.5, most: int = 2, seed: int = 11) -> DataFrame:
-    """What the mix takes of each source of ``docs(doc_id, source, size)``: all ``whole`` times, and those below ``cut`` once more.
+    """What the mix takes of each source of ``docs(doc_id, stand_in, source, size)``: all ``whole`` times, and those below ``cut`` once more.
 
     A target of 1.3 times its source takes every document once and three tenths of them twice. Which ones
     is set by a threshold on a hash of ``doc_id``. To find it, sizes are summed by source and hash bucket;
@@ -80,7 +85,7 @@ def plan_mix(docs: DataFrame, weights: list[int], share: float = 1.5, most: int
 def take(docs: DataFrame, plan: DataFrame, seed: int = 11) -> DataFrame:
     """``docs`` with a struct ``mix`` of its source's ``source_size`` and ``target`` and how many ``times`` the row is taken.
 
-    The plan has one row per source, so documents are not shuffled.
+    ``docs`` has ``doc_id``, ``stand_in`` and ``source``. The plan has one row per source, so documents are not shuffled.
     """
     times = F.col("mix.whole") + F.coalesce((ticket(seed) < F.col("mix.cut")).cast("long"), F.lit(0))
     plan = plan.select(F.struct("source", "source_size", "target", "whole", "cut").alias("mix"))
@@ -89,8 +94,8 @@ def take(docs: DataFrame, plan: DataFrame, seed: int = 11) -> DataFrame:
 
 
 def sized(docs: DataFrame) -> DataFrame:
-    """``doc_id, source, size`` of documents, the size being the number of words; a null text has none."""
-    return settled(docs.select("doc_id", "source", F.regexp_count(text_or_empty(), F.lit(WORDS)).cast("long").alias("size")))
+    """``doc_id, stand_in, source, size`` of documents, the size being the number of words; a null text has none."""
+    return settled(docs.select("doc_id", stand_in().alias("stand_in"), "source", F.regexp_count(text_or_empty(), F.lit(WORDS)).cast("long").alias("size")))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

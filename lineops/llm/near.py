@@ -193,16 +193,24 @@ def _tile_links(exact: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 def links_in_tiles(rows: DataFrame, exact: bool, block: int = BLOCK) -> DataFrame:
     """``a, b`` links that connect what is similar in each tile of ``rows(tile, set_id, n_shingles, content)``.
 
-    A tile of more than ``block`` sets is cut by hash into blocks, and each pair of blocks is compared in a
-    tile of its own, so no task holds more than some ``2 * block`` sets at once however large a group is.
+    A tile of more than ``block`` sets is cut into bands of sizes, each band a third wider than the one below,
+    so that a set can only be similar to sets of its own band and the next ones. Each band meets the one below
+    in a tile of its own. If that still has more than ``block`` sets, it is cut by hash into blocks, and each
+    pair of blocks becomes a tile. So no task holds more than some ``2 * block`` sets at once.
     """
-    large = rows.groupBy("tile").agg(F.count("*").alias("n")).where(F.col("n") > block).select(
-        "tile", F.ceil(F.col("n") / block).cast("int").alias("blocks"))
-    mine, other = F.pmod(F.hash("set_id"), F.col("blocks")), F.col("other")
-    cut = (rows.join(large, "tile", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-           .withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-           .select(F.when(F.col("blocks") == 1, F.col("tile")).otherwise(
-               F.xxhash64("tile", F.least("mine", other), F.greatest("mine", other))).alias("tile"), "set_id", "n_shingles", "content"))
+    band = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(100 / PERCENT)) + 1e-9).cast("int")
+    large = (rows.groupBy("tile", band.alias("band")).agg(F.count("*").alias("n")).groupBy("tile")
+             .agg(F.map_from_entries(F.collect_list(F.struct("band", "n"))).alias("bands"), F.sum("n").alias("n"))
+             .where(F.col("n") > block).drop("n"))
+    in_band = lambda b: F.coalesce(F.try_element_at("bands", b), F.lit(0))
+    mine, other, cell = F.pmod(F.hash("set_id"), F.col("blocks")), F.col("other"), F.col("cell")
+    cut = (rows.join(large, "tile", "left")
+           .withColumn("cell", F.explode(F.when(F.col("bands").isNull(), F.array(F.lit(None).cast("int"))).otherwise(F.array(band, band + 1))))
+           .where(cell.isNull() | (in_band(cell) > 0))
+           .withColumn("blocks", F.when(cell.isNull(), 1).otherwise(F.ceil((in_band(cell) + in_band(cell - 1)) / block)).cast("int"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+           .select(F.when(cell.isNull(), F.col("tile")).otherwise(
+               F.xxhash64("tile", "cell", F.least(mine, other), F.greatest(mine, other))).alias("tile"), "set_id", "n_shingles", "content"))
     return (cut.repartition("tile").sortWithinPartitions("tile", "n_shingles", "set_id")
             .mapInArrow(_tile_links(exact), "a long, b long"))
 
