@@ -7,6 +7,7 @@ most. All stages but the last return the columns of documents.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,27 +16,39 @@ from lineops.llm.columns import is_held_out, settled
 from lineops.session import work_dir
 
 
-def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``_key`` of its own for each row, which sorts by ``doc_id``, rows without one last.
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``doc, key, text``: each row as a whole, with a key of its own that sorts by ``doc_id``, rows without one last.
 
-    Ids can repeat or be null, so they do not tell rows apart. The keys are written with the rows, so that a
-    task that runs again sees the same ones.
+    Ids can repeat or be null, so they do not tell rows apart, but a row's place in its Parquet file does.
+    Documents that do not come from files are written first.
     """
-    folder = work_dir(spark, "keyed")
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    docs.withColumn("_key", key).write.parquet(folder)
-    return spark.read.parquet(folder)
-
-
-def _by_key(keyed: DataFrame) -> DataFrame:
+    try:
+        place = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        folder = work_dir(spark, "documents")
+        docs.write.parquet(folder)
+        docs = spark.read.parquet(folder)
+        place = docs.metadataColumn("_metadata")
+    row = F.xxhash64(place["file_path"], place["row_index"])
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["text"].alias("text"),
+                       F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"].alias("doc_id"), row.alias("row")).alias("key"))
+
+
+def _texts(keyed: DataFrame) -> DataFrame:
     """The texts of ``keyed`` with the key of their row as ``doc_id``."""
-    return keyed.select(F.col("_key").alias("doc_id"), "text")
+    return keyed.select(F.col("key").alias("doc_id"), "text")
 
 
-def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``keyed`` without the rows whose key is a ``doc_id`` of ``dropped``, and without the keys."""
-    dropped = dropped.select(F.col("doc_id.row").alias("dropped_row"))
-    return keyed.join(dropped, F.col("_key.row") == F.col("dropped_row"), "left_anti").drop("_key")
+def _without(spark: SparkSession, keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``keyed`` whose key is no ``doc_id`` of ``dropped``.
+
+    The dropped keys are written first, so that Spark knows their size and only shuffles documents if it must.
+    """
+    folder = work_dir(spark, "dropped")
+    dropped.select("doc_id.doc_id", "doc_id.row").write.parquet(folder)
+    gone = spark.read.parquet(folder)
+    same = (keyed["key"]["row"] == gone["row"]) & keyed["key"]["doc_id"].eqNullSafe(gone["doc_id"])
+    return keyed.join(gone, same, "left_anti").select("doc.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -46,21 +59,22 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of texts that are equal but for blanks."""
-    keyed = _with_keys(spark, docs)
-    return _without(keyed, exact.duplicate_groups(_by_key(keyed)).where("NOT kept"))
+    keyed = _keyed(spark, docs)
+    return _without(spark, keyed, exact.duplicate_groups(_texts(keyed)).where("NOT kept"))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest id."""
-    keyed = _with_keys(spark, docs)
-    return _without(keyed, near.near_duplicates(_by_key(keyed)).where("component_id != doc_id"))
+    keyed = _keyed(spark, docs)
+    return _without(spark, keyed, near.near_duplicates(_texts(keyed)).where("component_id != doc_id"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: never, once or twice."""
     plan = mixing.plan_mix(mixing.sized(docs), [5, 2, 1])
-    copies = mixing.take(docs, plan).withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("mix.times").cast("int"))))
-    return copies.select(*[docs[c] for c in docs.columns])
+    whole = docs.select(F.struct("*").alias("doc"), "doc_id", mixing.stand_in().alias("stand_in"), "source")
+    times = F.col("mix.times").cast("int")
+    return mixing.take(whole, plan).select("doc", F.explode(F.array_repeat(F.lit(0), times))).select("doc.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

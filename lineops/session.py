@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Checkpoints go when nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Target size of a shuffle partition after coalescing; with adaptive execution a cluster run can
     # start from many shuffle partitions and let Spark merge them to about this size.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
