@@ -35,6 +35,26 @@ def duration_min(start: str | Column = "start_time", end: str | Column = "actual
     return (minute_index(end) - minute_index(start)).cast("int")
 
 
+def time_point(seconds: str | Column, date: str | Column = "task_date") -> Column:
+    """Seconds since 1970-01-01 of a date plus a time of day."""
+    return F.unix_date(_c(date)).cast("long") * 86400 + _c(seconds).cast("long")
+
+
+def rolled(end: str | Column = "actual_end_time", start: str | Column = "start_time") -> Column:
+    """A time of day as seconds of the start's date: a day later if it lies more than 12 hours below the start.
+
+    Night work ends after midnight, so 00:10 after a start at 23:50 is ten minutes past 24:00. An end that is only a
+    little below its start is a recording error and stays as it is.
+    """
+    return _c(end) + F.when(_c(end) < _c(start) - 43200, 86400).otherwise(0)
+
+
+def worked_min() -> Column:
+    """Minutes from start to actual end over midnight; NULL for an open task or one that ends before it starts."""
+    seconds = rolled() - F.col("start_time")
+    return F.when(seconds >= 0, seconds / F.lit(60.0))
+
+
 def variance_min(scheduled: str | Column = "scheduled_end_time", end: str | Column = "actual_end_time") -> Column:
     """Minutes from the scheduled to the actual end; positive is late, NULL for an open task."""
     return (minute_index(end) - minute_index(scheduled)).cast("int")

@@ -7,6 +7,6 @@ WITH per_bike AS (
   FROM task_log GROUP BY bike_unit_id
 )
 SELECT CAST(date_trunc('month', DATE '1970-01-01' + CAST(t1 // 86400 AS INTEGER)) AS DATE) AS month,
-       count(*) AS bikes, avg((t1 - t0) / 60.0) AS avg_cycle_min
+       count(*) AS bikes, avg(t1 // 60 - t0 // 60) AS avg_cycle_min
 FROM per_bike WHERE t0 IS NOT NULL AND t1 IS NOT NULL
 GROUP BY 1

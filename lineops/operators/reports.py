@@ -48,9 +48,29 @@ def tasks_logged(log: DataFrame, grains=facts.GRAINS) -> DataFrame:
     )
 
 
-def _time_point(date_col: str, seconds_col: str) -> Column:
-    """Seconds since 1970-01-01 of a date plus a time of day."""
-    return F.unix_date(F.col(date_col)).cast("long") * 86400 + F.col(seconds_col).cast("long")
+def bike_spans(log: DataFrame, first_task: str = FIRST_TASK, final_task: str = FINAL_TASK,
+               end: str | Column = "actual_end_time") -> DataFrame:
+    """``bike_unit_id, t0, t1``: the earliest start of a bike's first step and the latest end of its final step.
+
+    Both are seconds since 1970-01-01. Only bikes with both are returned. ``end`` is the end of a row in seconds
+    of its date.
+    """
+    start = F.min(F.when(F.col("task_id") == first_task, facts.time_point("start_time")))
+    finish = F.max(F.when(F.col("task_id") == final_task, facts.time_point(end)))
+    return (
+        log.where(F.col("task_id").isin(first_task, final_task))
+        .groupBy("bike_unit_id")
+        .agg(start.alias("t0"), finish.alias("t1"))
+        .where(F.col("t0").isNotNull() & F.col("t1").isNotNull())
+    )
+
+
+def _cycles(log: DataFrame, first_task: str, final_task: str) -> DataFrame:
+    """``end_date, cycle_min`` of each finished bike; minutes count the minute boundaries from start to end."""
+    return bike_spans(log, first_task, final_task).select(
+        F.date_from_unix_date(F.floor(F.col("t1") / 86400).cast("int")).alias("end_date"),
+        (facts.minute_index("t1") - facts.minute_index("t0")).alias("cycle_min"),
+    )
 
 
 def avg_cycle_time(log: DataFrame, first_task: str = FIRST_TASK, final_task: str = FINAL_TASK) -> DataFrame:
@@ -59,25 +79,38 @@ def avg_cycle_time(log: DataFrame, first_task: str = FIRST_TASK, final_task: str
     Start is the earliest date-and-time of its first-step rows; end the latest
     date-and-time among its final-step rows with an end. Only bikes with both.
     """
-    start = F.min(F.when(F.col("task_id") == first_task, _time_point("task_date", "start_time")))
-    end = F.max(F.when((F.col("task_id") == final_task) & F.col("actual_end_time").isNotNull(),
-                       _time_point("task_date", "actual_end_time")))
-    per_bike = (
-        log.where(F.col("task_id").isin(first_task, final_task))
-        .groupBy("bike_unit_id")
-        .agg(start.alias("t0"), end.alias("t1"))
-        .where(F.col("t0").isNotNull() & F.col("t1").isNotNull())
-    )
     return (
-        per_bike.select(
-            F.trunc(F.date_from_unix_date(F.floor(F.col("t1") / 86400).cast("int")), "month").alias("month"),
-            ((F.col("t1") - F.col("t0")) / F.lit(60.0)).alias("cycle_min"),
-        )
-        .groupBy("month")
+        _cycles(log, first_task, final_task)
+        .groupBy(F.trunc("end_date", "month").alias("month"))
         .agg(F.count(F.lit(1)).alias("bikes"), F.avg("cycle_min").alias("avg_cycle_min"))
     )
 
 
+def cycle_time_trend(log: DataFrame, grains=facts.GRAINS, first_task: str = FIRST_TASK,
+                     final_task: str = FINAL_TASK) -> DataFrame:
+    """Mean cycle time and schedule variance per period of each grain, periods ranked by cycle time, best first.
+
+    Both series are summed per day, and days are summed per period, so means are those of bikes and rows.
+    """
+    bikes = _cycles(log, first_task, final_task).groupBy(F.col("end_date").alias("task_date")).agg(
+        F.count(F.lit(1)).alias("bikes"), F.sum("cycle_min").alias("cycle"))
+    rows = log.where(F.col("actual_end_time").isNotNull()).groupBy("task_date").agg(
+        F.count(F.lit(1)).alias("finished"), F.sum(facts.variance_min()).alias("variance"))
+    per_period = (
+        bikes.unionByName(rows, allowMissingColumns=True)
+        .select("*", F.inline(_grain_periods(grains)))
+        .groupBy("grain", "period_start")
+        .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("bikes", "cycle", "finished", "variance")])
+        .withColumn("avg_cycle_min", F.try_divide("cycle", "bikes"))
+    )
+    best_first = Window.partitionBy("grain").orderBy(F.col("avg_cycle_min").asc_nulls_last(), "period_start")
+    return per_period.select(
+        "grain", "period_start", "bikes", "avg_cycle_min",
+        F.when(F.col("bikes") > 0, F.row_number().over(best_first)).alias("cycle_rank"),
+        "finished", F.try_divide("variance", "finished").alias("avg_variance_min"),
+    )
+
+
 def bike_cycle_time(log: DataFrame) -> DataFrame:
     """Per bike: rows, first and last date, and minutes from the earliest start to the latest end by time of day."""
     return log.groupBy("bike_unit_id").agg(
@@ -425,6 +458,23 @@ def department_tasks(log: DataFrame, employee: DataFrame, department: DataFrame)
     )
 
 
+def department_task_breakdown(log: DataFrame, employee: DataFrame, department: DataFrame, task_type: DataFrame,
+                              dept_id: str) -> DataFrame:
+    """One department's tasks with their on-time rate: the follow-up question to a department result.
+
+    Rows are summed per task and employee before the department's employees are picked.
+    """
+    staff = employee_departments(employee, department.where(F.col("dept_id") == dept_id))
+    parts = log.groupBy("task_id", "employee_id").agg(
+        F.count(F.lit(1)).alias("tasks"), facts.on_time_count().alias("on"), facts.late_count().alias("late"),
+        facts.open_count().alias("open_rows"), F.sum(facts.duration_min()).alias("minutes"))
+    sums = parts.join(staff, "employee_id", "left_semi").groupBy("task_id").agg(
+        *[F.sum(c).alias(c) for c in ("tasks", "on", "late", "open_rows", "minutes")])
+    return sums.join(task_type.select("task_id", F.col("description").alias("task_name")), "task_id").select(
+        "task_id", "task_name", "tasks", "late", "open_rows", facts.rounded_percent("on", "tasks").alias("on_time_pct"),
+        F.try_divide("minutes", F.col("tasks") - F.col("open_rows")).alias("avg_duration_min"))
+
+
 def staffing_vs_week(log: DataFrame, employee: DataFrame, department: DataFrame) -> DataFrame:
     """Active employees per department and day against that department's mean over the same week."""
     daily = (
@@ -606,8 +656,8 @@ def task_handoff_gaps(log: DataFrame) -> DataFrame:
     nxt = rows.select(
         "task_id",
         F.lead("task_id").over(w).alias("next_task_id"),
-        F.when(F.col("actual_end_time").isNotNull(), _time_point("task_date", "actual_end_time")).alias("_end"),
-        F.lead(_time_point("task_date", "start_time")).over(w).alias("_next_start"),
+        F.when(F.col("actual_end_time").isNotNull(), facts.time_point("actual_end_time")).alias("_end"),
+        F.lead(facts.time_point("start_time")).over(w).alias("_next_start"),
     ).where(F.col("next_task_id").isNotNull() & F.col("_end").isNotNull())
     gap = (F.col("_next_start") - F.col("_end")) / F.lit(60.0)
     return nxt.groupBy("task_id", "next_task_id").agg(

@@ -117,6 +117,14 @@ def candidate_names(employee: DataFrame, task_type: DataFrame, department: DataF
     return emp_names.unionByName(known_names(task_type, department)).where(F.col("name").isNotNull()).distinct()
 
 
+def description_words(task_type: DataFrame, department: DataFrame) -> DataFrame:
+    """``entity_kind, entity_id, norm``: each word of the descriptions of tasks and departments, but for "and"."""
+    described = task_type.select(F.lit("task").alias("entity_kind"), F.col("task_id").alias("entity_id"), "description").unionByName(
+        department.select(F.lit("department").alias("entity_kind"), F.col("dept_id").alias("entity_id"), "description"))
+    words = F.explode(F.split(normalize_text(F.col("description")), " ")).alias("norm")
+    return described.where(F.col("entity_id").isNotNull()).select("entity_kind", "entity_id", words).where(F.col("norm") != "and")
+
+
 def trigrams(norm: Column) -> Column:
     """Distinct 3-character substrings of a normalized text; a shorter non-empty text is its own gram."""
     n = F.char_length(norm)
@@ -144,6 +152,7 @@ def resolve_entities(mentions: DataFrame, employee: DataFrame, task_type: DataFr
     names = (
         candidate_names(employee, task_type, department)
         .select("entity_kind", "entity_id", normalize_text(F.col("name")).alias("norm"))
+        .unionByName(description_words(task_type, department))
         .where(F.col("norm") != "")
         .distinct()
         .withColumn("name_id", F.xxhash64("entity_kind", "entity_id", "norm"))

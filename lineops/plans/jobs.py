@@ -13,7 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lineops.operators import approx, dims, forecast, metrics, monitor, process, quality, ranking, reports, resolve, series
+from lineops.operators import (
+    alerts, approx, bikes, dims, forecast, metrics, monitor, process, quality, ranking, reports, resolve, series, shifts, staffing,
+)
 from lineops.sources import stage
 from lineops.sources.tables import load_tables
 
@@ -24,6 +26,11 @@ REPORT_DATE = dt.date(2024, 1, 1)
 QUARTER_A = dt.date(2023, 1, 1)
 QUARTER_B = dt.date(2023, 7, 1)
 
+# The months whose on-time rates are compared by default, and the department that is broken down by task.
+MONTH_A = dt.date(2023, 11, 1)
+MONTH_B = dt.date(2023, 12, 1)
+DEPARTMENT = "DRIV"
+
 
 # --- data quality -----------------------------------------------------------
 
@@ -395,3 +402,59 @@ def task_handoff_gaps(spark: SparkSession, root: str) -> DataFrame:
 def tasks_by_hour(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return reports.tasks_by_hour(t.task_log, t.employee, t.department)
+
+
+# --- changes and alerts over time --------------------------------------------------
+
+def task_duration_shifts(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return shifts.task_duration_shifts(t.task_log, t.task_type)
+
+
+def on_time_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return shifts.on_time_change_drivers(t.task_log, t.task_type, MONTH_A, MONTH_B)
+
+
+def cycle_time_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.cycle_time_trend(load_tables(spark, root).task_log)
+
+
+def alert_episodes(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return alerts.alert_episodes(t.task_log, t.task_type, t.task_baseline)
+
+
+def alert_evidence(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return alerts.alert_evidence(t.task_log, t.task_type, t.employee, t.department, REPORT_DATE)
+
+
+def department_task_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return reports.department_task_breakdown(t.task_log, t.employee, t.department, t.task_type, DEPARTMENT)
+
+
+# --- single bikes --------------------------------------------------------------------
+
+def night_shift_cycle_time(spark: SparkSession, root: str) -> DataFrame:
+    return bikes.night_shift_cycle_time(load_tables(spark, root).task_log)
+
+
+def rework_bikes(spark: SparkSession, root: str) -> DataFrame:
+    return bikes.rework_bikes(load_tables(spark, root).task_log)
+
+
+def precedence_violations(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return bikes.precedence_violations(t.task_log, t.task_type)
+
+
+def work_in_progress(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return bikes.work_in_progress(bikes.repair_task_log(t.task_log, t.task_type))
+
+
+def fair_employee_speed(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return staffing.fair_employee_speed(bikes.repair_task_log(t.task_log, t.task_type), t.employee, t.department)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lineops.operators import dims, forecast, quality, reports, series
+from lineops.operators import bikes, dims, forecast, history, quality, reports, series, staffing
 from lineops.session import work_dir
 from lineops.sources import load, store
 from lineops.sources.tables import FORECAST_RUN, TASK_LOG, WAREHOUSE_TABLES, load_tables
@@ -277,3 +277,35 @@ def read_clean_log(spark: SparkSession, table_dir: str) -> DataFrame:
 def quarantine_task_log_job(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return write_quarantine(spark, t.task_log, t.task_type, t.employee, work_dir(spark, "quarantine_task_log") + "/table")
+
+
+# --- history, coverage and repaired log -------------------------------------------
+
+def employee_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the staged employee files over the employee table and write every version of each record."""
+    t = load_tables(spark, root)
+    versions = history.employee_history(t.employee, load.employee_changes(t.stage_lines))
+    return store.replace_table(spark, versions, work_dir(spark, "employee_history") + "/table")
+
+
+def shift_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Planned against worked employees per department and date; the idle employee-days are written as a table."""
+    t = load_tables(spark, root)
+    work = work_dir(spark, "shift_coverage")
+    days = store.replace_table(spark, staffing.employee_days(t.shift_roster, t.task_log), f"{work}/employee_days")
+    store.replace_table(spark, staffing.idle_days(days, t.employee, t.department), f"{work}/idle_days")
+    return staffing.shift_coverage(days, t.employee, t.department)
+
+
+def repair_task_log_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write one trusted row per bike and task, and the unfit rows with their reasons, as one version."""
+    t = load_tables(spark, root)
+    return write_repaired_log(spark, t.task_log, t.task_type, work_dir(spark, "repair_task_log") + "/table")
+
+
+def write_repaired_log(spark: SparkSession, log: DataFrame, task_type: DataFrame, table_dir: str) -> DataFrame:
+    """Commit the repaired log and the quarantined rows together; returns the repaired log read back."""
+    dated = bikes.dated_task_log(log, task_type)
+    path = store.commit_version(spark, table_dir, {
+        "rows": bikes.trusted_rows(dated), "quarantine": dated.where(F.col("reason").isNotNull())})
+    return store.read_part(spark, path, "rows")

@@ -90,6 +90,12 @@ def plan_task_log_load(current: DataFrame, stage_lines: DataFrame, loaded: DataF
     return LoadPlan(table, copies, rejects, changed, parsed)
 
 
+def employee_changes(stage_lines: DataFrame) -> DataFrame:
+    """The parsed lines of all employee files that a load of the stage would take, with their place in load order."""
+    copies = pending_copies(stage_lines, stage.EMPLOYEE_PREFIX, stage_lines.sparkSession.createDataFrame([], LOADED_FILES))
+    return stage.parse_employee_lines(_lines_of(stage_lines, copies)).where("ok").select(*ORDER, *[f.name for f in EMPLOYEE.fields])
+
+
 def plan_employee_load(current: DataFrame, stage_lines: DataFrame, loaded: DataFrame) -> LoadPlan:
     """The employee table after loading every pending employee copy, upserting on ``employee_id``."""
     copies = pending_copies(stage_lines, stage.EMPLOYEE_PREFIX, loaded)

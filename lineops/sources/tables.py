@@ -55,6 +55,12 @@ STAGE_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+SHIFT_ROSTER = T.StructType([
+    T.StructField("employee_id", T.StringType()),
+    T.StructField("shift_date", T.DateType()),
+    T.StructField("planned_min", T.IntegerType()),
+])
+
 FORECAST_RUN = T.StructType([
     T.StructField("run_timestamp", T.TimestampType()),
     T.StructField("forecast_name", T.StringType()),
@@ -78,6 +84,7 @@ SCHEMAS = {
     "employee": EMPLOYEE,
     "task_log": TASK_LOG,
     "stage_lines": STAGE_LINES,
+    "shift_roster": SHIFT_ROSTER,
     "forecast_run": FORECAST_RUN,
     "entity_mention": ENTITY_MENTION,
 }
@@ -129,6 +136,10 @@ class Tables:
     def task_log(self) -> DataFrame:
         return self.table("task_log")
 
+    @property
+    def shift_roster(self) -> DataFrame:
+        return self.table("shift_roster")
+
     @property
     def stage_lines(self) -> DataFrame:
         return self.table("stage_lines")

@@ -7,6 +7,7 @@ from lineops.session import build_session
 
 TABLES = [
     "department", "task_type", "task_baseline", "employee", "task_log", "stage_lines", "forecast_run", "entity_mention",
+    "shift_roster",
 ]
 
 

@@ -209,6 +209,8 @@ def test_resolution_examples(spark):
         (4, "department", "the QC department"), (5, None, "zzqxv"), (6, None, "   "), (7, "task", "Ｔ６"),
     ], "mention_id long, entity_type string, text string")
     got = {r.mention_id: r for r in resolve.resolve_entities(m, t.employee, t.task_type, t.department).collect()}
+    handlebar = t.task_type.where("description LIKE '%Handlebar%'").first().task_id
+    assert got[1].entity_id == handlebar and got[1].score == 1.0
     assert got[2].entity_id == "T13" and got[3].entity_id == "PACK"
     assert got[4].entity_id == "FQC" and got[5].status == "unmatched" and got[6].status == "unmatched"
     assert got[7].entity_id == "T6"
@@ -237,6 +239,9 @@ def test_entity_resolution_matches_all_pairs_scoring(spark, folder):
         n = py_norm(r.name)
         if n:
             cands.setdefault((r.entity_kind, r.entity_id), set()).add(n)
+    for kind, rows in (("task", t.task_type), ("department", t.department)):
+        for r in rows.collect():
+            cands[kind, r[0]] |= {w for w in py_norm(r.description).split() if w != "and"}
     want = {}
     for m in t.entity_mention.collect():
         g = py_grams(py_norm(m.text))
