@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineops.session import checkpoint_root
+from lineops.session import checkpoint_root, work_dir
 
 #: The six ASCII blanks: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -25,3 +25,10 @@ def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's shared checkpoint folder, so later steps and retries reread it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a Parquet table in the shared folder: settled, and of a size that Spark knows when it plans joins."""
+    folder = work_dir(df.sparkSession, "tables")
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

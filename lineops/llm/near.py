@@ -15,11 +15,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineops.llm import hashing
-from lineops.llm.columns import settled
+from lineops.llm.columns import settled, written
 from lineops.llm.components import components
 
 SHINGLE = 5
@@ -227,17 +227,19 @@ def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
         _signatures(common), f"doc_id {id_type}, set_id long, n_shingles long, prefix array<long>, bits binary"))
 
     # Tiles with the same members are one: copies share most of their first hashes. Sets without company need none.
-    dealt = signed.select("set_id", F.explode("prefix").alias("hash")).repartition("hash")
-    company = dealt.groupBy("hash").agg(
-        F.min("set_id").alias("lowest"), F.max("set_id").alias("highest"), F.bit_xor(F.xxhash64("set_id")).alias("odd"),
-        F.sum(F.shiftright(F.xxhash64("set_id"), 24)).alias("sum")).where("lowest < highest")
-    members = (dealt.join(company, "hash").select(F.xxhash64("lowest", "highest", "odd", "sum").alias("tile"), "set_id").distinct())
+    dealt, same = signed.select("set_id", F.explode("prefix").alias("hash")), Window.partitionBy("hash")
+    company = dealt.select(
+        "set_id", F.min("set_id").over(same).alias("lowest"), F.max("set_id").over(same).alias("highest"),
+        F.bit_xor(F.xxhash64("set_id")).over(same).alias("odd"),
+        F.sum(F.shiftright(F.xxhash64("set_id"), 24)).over(same).alias("sum")).where("lowest < highest")
+    members = company.select(F.xxhash64("lowest", "highest", "odd", "sum").alias("tile"), "set_id").distinct()
     sets = signed.where("bits IS NOT NULL").groupBy("set_id").agg(
         F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("content"))
     candidates = components(links_in_tiles(members.join(sets, "set_id"), exact=False, block=block))
 
     one_each = signed.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    wanted = candidates.join(one_each, F.col("id") == F.col("set_id")).select("doc_id", "set_id", "n_shingles", F.col("component").alias("tile"))
+    wanted = written(candidates.join(one_each, F.col("id") == F.col("set_id"))
+                     .select("doc_id", "set_id", "n_shingles", F.col("component").alias("tile")))
     texts = docs.select(F.col("doc_id").alias("of"), F.col("text").alias("content"))
     with_text = wanted.join(texts, F.col("doc_id").eqNullSafe(F.col("of"))).select("tile", "set_id", "n_shingles", "content")
     groups = components(links_in_tiles(with_text, exact=True, block=block))
