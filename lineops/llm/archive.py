@@ -62,9 +62,10 @@ def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def train_dictionary(pages: DataFrame, date: str, records: int = 1000, longest: int = 100_000) -> bytes:
-    """A dictionary from up to ``records`` records of pages of at most ``longest`` characters, chosen by a hash of their id."""
-    sample = (pages.select("page_id", "url", "html").where(F.length("html") <= longest)
-              .orderBy(F.xxhash64(F.lit("archive sample"), "page_id"), "page_id").limit(records).collect())
+    """A dictionary from about ``records`` records of pages of at most ``longest`` characters, chosen by a hash of their id."""
+    short = pages.select("page_id", "url", "html").where(F.length("html") <= longest)
+    draw = F.pmod(F.xxhash64(F.lit("archive sample"), "page_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    sample = sorted(short.where(draw * F.lit(max(1, short.count())) < records).collect(), key=str)
     data = [warc_record(r.page_id, r.url, r.html, None, date) for r in sample]
     pieces = [d[i:i + 2048] for d in data for i in range(0, len(d), 2048)]
     try:
@@ -114,7 +115,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
             .join(revisits(pages, least_bytes), ["page_id", "digest"], "left")
             .select("page_id", "url", "html", "refers_to"))
     (rows.mapInArrow(_frames(dictionary, date), "frame binary").select(F.col("frame").cast("string"))
-     .write.option("lineSep", EMPTY_FRAME).text(path))
+     .write.option("lineSep", EMPTY_FRAME).option("maxRecordsPerFile", 0).text(path))
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

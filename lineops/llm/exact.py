@@ -42,14 +42,13 @@ def duplicate_groups(docs: DataFrame, digest_all: bool = False, slots: int = 1 <
         keyed.withColumn("slot", slot).join(F.broadcast(shared), "slot", "left")
         .select("doc_id", "chars", "shared", F.when(wanted, F.sha2("bare", 256)).alias("text_sha256")))
 
-    best = (digests.where("shared").groupBy("text_sha256")
-            .agg(F.count("*").alias("group_size"), F.min(F.struct(-F.col("chars"), "doc_id")).alias("best"))
-            .where("group_size > 1").select("text_sha256", "group_size", F.col("best.doc_id").alias("keep_id")))
-    return (digests.join(best, "text_sha256", "left")
-            .select("doc_id", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
-                    F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"), "text_sha256")
-            .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-                    "text_sha256"))
+    # Texts without company have their answer already; only the others are brought together by digest.
+    alone, others = digests.where("shared IS NULL"), digests.where("shared")
+    best = (others.groupBy("text_sha256").agg(F.count("*").alias("group_size"), F.min(F.struct(-F.col("chars"), "doc_id")).alias("best"))
+            .select("text_sha256", "group_size", F.col("best.doc_id").alias("keep_id")))
+    return (alone.select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
+            .unionByName(others.join(best, "text_sha256").select("doc_id", "keep_id", "group_size", "text_sha256"))
+            .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
