@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineops.llm import bpe, exact, language, mixing, near
-from lineops.llm.columns import is_held_out, settled
+from lineops.llm.columns import is_held_out, settled, written
 from lineops.session import work_dir
 
 
-def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def _keyed(docs: DataFrame) -> DataFrame:
     """``doc, key, text``: each row as a whole, with a key of its own that sorts by ``doc_id``, rows without one last.
 
     Ids can repeat or be null, so they do not tell rows apart, but a row's place in its Parquet file does.
@@ -25,9 +25,7 @@ def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
     try:
         place = docs.metadataColumn("_metadata")
     except AnalysisException:
-        folder = work_dir(spark, "documents")
-        docs.write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        docs = written(docs)
         place = docs.metadataColumn("_metadata")
     row = F.xxhash64(place["file_path"], place["row_index"])
     return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["text"].alias("text"),
@@ -39,14 +37,12 @@ def _texts(keyed: DataFrame) -> DataFrame:
     return keyed.select(F.col("key").alias("doc_id"), "text")
 
 
-def _without(spark: SparkSession, keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents of ``keyed`` whose key is no ``doc_id`` of ``dropped``.
 
     The dropped keys are written first, so that Spark knows their size and only shuffles documents if it must.
     """
-    folder = work_dir(spark, "dropped")
-    dropped.select("doc_id.doc_id", "doc_id.row").write.parquet(folder)
-    gone = spark.read.parquet(folder)
+    gone = written(dropped.select("doc_id.doc_id", "doc_id.row"))
     same = (keyed["key"]["row"] == gone["row"]) & keyed["key"]["doc_id"].eqNullSafe(gone["doc_id"])
     return keyed.join(gone, same, "left_anti").select("doc.*")
 
@@ -59,14 +55,14 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of texts that are equal but for blanks."""
-    keyed = _keyed(spark, docs)
-    return _without(spark, keyed, exact.duplicate_groups(_texts(keyed)).where("NOT kept"))
+    keyed = _keyed(docs)
+    return _without(keyed, exact.duplicate_groups(_texts(keyed)).where("NOT kept"))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest id."""
-    keyed = _keyed(spark, docs)
-    return _without(spark, keyed, near.near_duplicates(_texts(keyed)).where("component_id != doc_id"))
+    keyed = _keyed(docs)
+    return _without(keyed, near.near_duplicates(_texts(keyed)).where("component_id != doc_id"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
