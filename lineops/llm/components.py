@@ -32,8 +32,8 @@ def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ids[joined], ids[root[joined]]
 
 
-def _reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The links of one task as stars."""
+def reduce_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links ``a, b`` of one task as stars; also for functions that find links, so that one Python process does both."""
     held, waiting, n = (np.zeros(0, np.int64),) * 2, [], 0
     for batch in batches:
         waiting.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
@@ -47,7 +47,7 @@ def _reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every end of the links of one task with the smallest id it is connected to."""
-    for batch in _reduced(batches):
+    for batch in reduce_links(batches):
         a, b = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         centres = np.unique(b)
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([a, centres])), pa.array(np.concatenate([b, centres]))], ["id", "component"])
@@ -56,14 +56,13 @@ def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def components(links: DataFrame, held: int = HELD) -> DataFrame:
     """``id, component`` for every end of ``links(a, b)``, all of type long: the same component for all that links connect.
 
-    Each task first reduces the links it holds to stars around the smallest ids. While more than ``held``
-    links are left, they are contracted in rounds: each node joins the neighbour that comes first in an order
+    While there are more than ``held`` links, they are contracted in rounds: each node joins the neighbour that comes first in an order
     drawn anew, by which chains, stars and dense groups all shrink by a constant factor, and the links between
-    the joined nodes are kept. Only nodes and links are shuffled, never whole groups. The last ``held`` links,
+    the joined nodes are kept, reduced to stars around the smallest ids in each task. Only nodes and links are shuffled, never whole groups. The last ``held`` links,
     some 16 MB, are joined by one task.
     """
-    reduced = lambda pairs: settled(pairs.mapInArrow(_reduced, "a long, b long"))
-    left = reduced(links.where("a != b").select("a", "b"))
+    reduced = lambda pairs: settled(pairs.mapInArrow(reduce_links, "a long, b long"))
+    left = settled(links.where("a != b").select("a", "b"))
     labels, draw = None, 0
     while left.count() > held:
         draw += 1

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineops.llm import hashing
-from lineops.llm.columns import settled, written
-from lineops.llm.components import components
+from lineops.llm.columns import settled
+from lineops.llm.components import components, reduce_links
 
 SHINGLE = 5
 #: Similarity from which two documents are linked, in percent.
@@ -80,26 +80,33 @@ def common_shingles(docs: DataFrame, sample: int = 4000, least: int = 3) -> np.n
     return table
 
 
+def _signed(batches: Iterator[pa.RecordBatch], common) -> Iterator[tuple[pa.Array, list[int], list[np.ndarray], list[bool]]]:
+    """Ids, numbers and shingle sets of a few texts at a time, and whether a set is the first of its kind in this task."""
+    seen = set()
+    for batch in batches:
+        for row, offsets, data in hashing.slices(batch.column(1)):
+            sets = shingle_sets(offsets, data, common.value)
+            keys = [int(np.bitwise_xor.reduce(hashing.mixed(s))) + len(s) & (1 << 64) - 1 for s in sets]
+            new = [len(s) > 0 and k not in seen and not seen.add(k) for s, k in zip(sets, keys)]
+            yield batch.column(0).slice(row, len(sets)), np.array(keys, np.uint64).view(np.int64), sets, new
+
+
 def _signatures(common) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
-        seen = set()  # copies of a text in one task are dealt to tiles once
-        for batch in batches:
-            for row, offsets, data in hashing.slices(batch.column(1)):
-                sets = shingle_sets(offsets, data, common.value)
-                ids, prefixes, bits = [], [], []
-                for s in sets:
-                    key = int(np.bitwise_xor.reduce(hashing.mixed(s))) + len(s) & (1 << 64) - 1
-                    new = len(s) and key not in seen
-                    seen.add(key)
-                    ids.append(key)
-                    prefixes.append(s[:len(s) - -(-len(s) * PERCENT // 100) + 1] if new else s[:0])
-                    bits.append(bitmap(s).tobytes() if new else None)
-                ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(sets)), pa.array(np.array(ids, np.uint64).view(np.int64)),
-                     pa.array(np.array([len(s) for s in sets], np.int64)),
-                     pa.ListArray.from_arrays(ends, np.concatenate(prefixes).view(np.int64)), pa.array(bits, pa.binary())],
-                    ["doc_id", "set_id", "n_shingles", "prefix", "bits"])
+        for ids, keys, sets, new in _signed(batches, common):
+            bits = [bitmap(s).tobytes() if n else None for s, n in zip(sets, new)]
+            yield pa.RecordBatch.from_arrays([ids, pa.array(keys), pa.array([len(s) for s in sets], pa.int64()), pa.array(bits, pa.binary())],
+                                             ["doc_id", "set_id", "n_shingles", "bits"])
+    return run
+
+
+def _first_hashes(common) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The hashes of which two similar sets share one, for each different set of a task."""
+    def run(batches):
+        for _, keys, sets, new in _signed(batches, common):
+            first = [s[:len(s) - -(-len(s) * PERCENT // 100) + 1] if n else s[:0] for s, n in zip(sets, new)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(keys, [len(f) for f in first])), pa.array(np.concatenate(first).view(np.int64))],
+                                             ["set_id", "hash"])
     return run
 
 
@@ -198,6 +205,7 @@ def links_in_tiles(rows: DataFrame, exact: bool, block: int = BLOCK) -> DataFram
     in a tile of its own. If that still has more than ``block`` sets, it is cut by hash into blocks, and each
     pair of blocks becomes a tile. So no task holds more than some ``2 * block`` sets at once.
     """
+    find = _tile_links(exact)
     band = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(100 / PERCENT)) + 1e-9).cast("int")
     large = (rows.groupBy("tile", band.alias("band")).agg(F.count("*").alias("n")).groupBy("tile")
              .agg(F.map_from_entries(F.collect_list(F.struct("band", "n"))).alias("bands"), F.sum("n").alias("n"))
@@ -212,7 +220,7 @@ def links_in_tiles(rows: DataFrame, exact: bool, block: int = BLOCK) -> DataFram
            .select(F.when(cell.isNull(), F.col("tile")).otherwise(
                F.xxhash64("tile", "cell", F.least(mine, other), F.greatest(mine, other))).alias("tile"), "set_id", "n_shingles", "content"))
     return (cut.repartition("tile").sortWithinPartitions("tile", "n_shingles", "set_id")
-            .mapInArrow(_tile_links(exact), "a long, b long"))
+            .mapInArrow(lambda batches: reduce_links(find(batches)), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
@@ -224,10 +232,12 @@ def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     signed = settled(docs.select("doc_id", "text").mapInArrow(
-        _signatures(common), f"doc_id {id_type}, set_id long, n_shingles long, prefix array<long>, bits binary"))
+        _signatures(common), f"doc_id {id_type}, set_id long, n_shingles long, bits binary"))
 
     # Tiles with the same members are one: copies share most of their first hashes. Sets without company need none.
-    dealt, same = signed.select("set_id", F.explode("prefix").alias("hash")), Window.partitionBy("hash")
+    # Hashing the texts again costs less than keeping these hashes, which take as much room as the texts.
+    dealt = docs.select("doc_id", "text").mapInArrow(_first_hashes(common), "set_id long, hash long")
+    same = Window.partitionBy("hash")
     company = dealt.select(
         "set_id", F.min("set_id").over(same).alias("lowest"), F.max("set_id").over(same).alias("highest"),
         F.bit_xor(F.xxhash64("set_id")).over(same).alias("odd"),
@@ -238,8 +248,7 @@ def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     candidates = components(links_in_tiles(members.join(sets, "set_id"), exact=False, block=block))
 
     one_each = signed.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    wanted = written(candidates.join(one_each, F.col("id") == F.col("set_id"))
-                     .select("doc_id", "set_id", "n_shingles", F.col("component").alias("tile")))
+    wanted = candidates.join(one_each, F.col("id") == F.col("set_id")).select("doc_id", "set_id", "n_shingles", F.col("component").alias("tile"))
     texts = docs.select(F.col("doc_id").alias("of"), F.col("text").alias("content"))
     with_text = wanted.join(texts, F.col("doc_id").eqNullSafe(F.col("of"))).select("tile", "set_id", "n_shingles", "content")
     groups = components(links_in_tiles(with_text, exact=True, block=block))

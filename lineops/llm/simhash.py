@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lineops.llm import hashing
 from lineops.llm.columns import settled
-from lineops.llm.components import components, stars
+from lineops.llm.components import components, reduce_links
 from lineops.llm.near import whole_tiles
 
 SHINGLE = 3
@@ -124,14 +124,14 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         window = np.where(tile >> 40 & 1, np.uint64(HALVES[0]), np.uint64(HALVES[1]))
         for a, b in linked_pairs(tile, ring, window, 16):
             if len(a):
-                a, b = stars(value[a], value[b])
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(value[a]), pa.array(value[b])], ["a", "b"])
 
 
 def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
     """``a, b`` links that connect all different ``fingerprint`` values of at most two differing bits."""
     dealt = fingerprints.select("fingerprint").distinct().select(F.explode(_tiles("fingerprint")).alias("tile"), "fingerprint")
-    return dealt.repartition("tile").sortWithinPartitions("tile").mapInArrow(_links, "a long, b long")
+    return dealt.repartition("tile").sortWithinPartitions("tile").mapInArrow(
+        lambda batches: reduce_links(_links(batches)), "a long, b long")
 
 
 def simhash_groups(docs: DataFrame) -> DataFrame:
