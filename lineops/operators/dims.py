@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineops.functions import facts
+from lineops.sources.tables import TASK_LOG
 
 
 def employee_departments(employee: DataFrame, department: DataFrame) -> DataFrame:
@@ -77,17 +78,18 @@ def enriched_task_log(log: DataFrame, task_type: DataFrame, employee: DataFrame,
     )
 
 
-# Dimension columns by name; the two description columns are renamed for the tables they describe.
+# Columns by table and dimension name; the two description columns are renamed for the tables they describe.
 DIMENSION_COLUMNS = {
     "department": {"dept_id": "dept_id", "dept_name": "description"},
     "task_type": {"task_id": "task_id", "task_name": "description", "precedence": "precedence"},
     "employee": {"employee_id": "employee_id", "first_name": "first_name", "last_name": "last_name",
                  "email": "email", "gender": "gender", "birthday": "birthday", "department_id": "department_id"},
+    "task_log": {name: name for name in TASK_LOG.fieldNames()},
 }
 
 
 def select_dimensions(df: DataFrame, table: str, names: list[str]) -> DataFrame:
-    """Named dimension columns of a dimension table (``task_name``, ``dept_name`` for the descriptions)."""
+    """Named dimension columns of a table (``task_name``, ``dept_name`` for the descriptions)."""
     cols = DIMENSION_COLUMNS[table]
     return df.select(*[F.col(cols[n]).alias(n) for n in names])
 

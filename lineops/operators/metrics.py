@@ -14,12 +14,12 @@ standard deviation) are rounded once with ``round``.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import partial
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lineops.functions import facts
 from lineops.operators.dims import employee_departments
@@ -95,53 +95,54 @@ METRIC_CATALOG = {m.name: m for m in METRIC_LIST}
 METRICS: dict[str, Callable[[], Column]] = {m.name: m.rounded for m in METRIC_LIST}
 
 
-def round_outputs(df: DataFrame) -> DataFrame:
-    """Round double columns of a result to 2 decimals (already-exact columns are unchanged by it)."""
-    return df.select(*[
-        F.round(F.col(f.name), 2).alias(f.name) if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
-        for f in df.schema.fields
-    ])
-
-
 @dataclass(frozen=True)
 class Dimension:
+    """A column to group and filter by; ``table`` is the dimension table that it comes from, if any."""
+
     name: str
     column: Callable[[], Column]
-    needs: frozenset = field(default_factory=frozenset)
+    table: str | None = None
+
+
+def _stored(names: str, table: str | None = None) -> list[Dimension]:
+    return [Dimension(name, partial(F.col, name), table) for name in names.split()]
 
 
 DIMENSION_LIST = [
-    Dimension("task_date", lambda: F.col("task_date")),
-    Dimension("week", lambda: facts.week_start()),
-    Dimension("month", lambda: facts.month_start()),
-    Dimension("quarter", lambda: facts.quarter_start()),
-    Dimension("year", lambda: facts.year_start()),
-    Dimension("weekday", lambda: facts.iso_weekday()),
-    Dimension("task_id", lambda: F.col("task_id")),
-    Dimension("employee_id", lambda: F.col("employee_id")),
-    Dimension("bike_unit_id", lambda: F.col("bike_unit_id")),
-    Dimension("task_name", lambda: F.col("task_name"), frozenset({"task_type"})),
-    Dimension("dept_id", lambda: F.col("dept_id"), frozenset({"department"})),
-    Dimension("dept_name", lambda: F.col("dept_name"), frozenset({"department"})),
-    Dimension("gender", lambda: F.col("gender"), frozenset({"employee"})),
+    *_stored("task_date start_time scheduled_end_time actual_end_time task_id employee_id bike_unit_id"),
+    Dimension("week", facts.week_start),
+    Dimension("month", facts.month_start),
+    Dimension("quarter", facts.quarter_start),
+    Dimension("year", facts.year_start),
+    Dimension("weekday", facts.iso_weekday),
+    Dimension("duration_min", facts.duration_min),
+    Dimension("variance_min", facts.variance_min),
+    Dimension("status", facts.status),
+    *_stored("task_name precedence", "task_type"),
+    *_stored("dept_id dept_name", "department"),
+    *_stored("first_name last_name email gender birthday age", "employee"),
 ]
 
 DIMENSIONS = {d.name: d for d in DIMENSION_LIST}
 
 
-def _attach(log: DataFrame, needs: set[str], task_type: DataFrame | None, employee: DataFrame | None,
-            department: DataFrame | None) -> DataFrame:
+def _attach(log: DataFrame, used: list[Dimension], task_type: DataFrame | None, employee: DataFrame | None,
+            department: DataFrame | None, as_of: Column) -> DataFrame:
+    """Log rows with the ``used`` dimensions as columns."""
     out = log
-    if "task_type" in needs:
-        out = out.join(task_type.select("task_id", F.col("description").alias("task_name")), "task_id", "inner")
-    if "department" in needs:
-        pairs = employee_departments(employee, department).join(
-            department.select("dept_id", F.col("description").alias("dept_name")), "dept_id", "inner"
-        )
+    names = {table: [d.name for d in used if d.table == table] for table in ("task_type", "department", "employee")}
+    if names["task_type"]:
+        tasks = task_type.withColumn("task_name", F.col("description")).select("task_id", *names["task_type"])
+        out = out.join(tasks, "task_id", "inner")
+    if names["department"]:
+        pairs = employee_departments(employee, department)
+        if "dept_name" in names["department"]:
+            pairs = pairs.join(department.select("dept_id", F.col("description").alias("dept_name")), "dept_id", "inner")
         out = out.join(pairs, "employee_id", "inner")
-    if "employee" in needs:
-        out = out.join(employee.select("employee_id", "gender").distinct(), "employee_id", "inner")
-    return out
+    if names["employee"]:
+        people = employee.withColumn("age", facts.age_years("birthday", as_of)).select("employee_id", *names["employee"])
+        out = out.join(people.distinct(), "employee_id", "inner")
+    return out.withColumns({d.name: d.column() for d in used})
 
 
 def _filter_dimensions(where: Column | str | None) -> list[str]:
@@ -153,26 +154,25 @@ def _filter_dimensions(where: Column | str | None) -> list[str]:
 def query_metrics(log: DataFrame, metrics: list[str], by: list[str] = (), where: Column | str | None = None,
                   having: Column | str | None = None, task_type: DataFrame | None = None,
                   employee: DataFrame | None = None, department: DataFrame | None = None,
-                  rounded: bool = True) -> DataFrame:
+                  rounded: bool = True, as_of=None) -> DataFrame:
     """Any named metrics by any named dimensions, with a row filter and a group filter.
 
     ``where`` is applied to log rows (with dimension columns attached) before
     grouping, ``having`` to the grouped result. Only the dimension tables that
-    the grouping or the row filter needs are joined.
+    the grouping or the row filter needs are joined. An employee listed with
+    several values of a dimension counts under each. Ages are those reached in
+    the year of ``as_of``, today unless given.
     """
     unknown = [m for m in metrics if m not in METRIC_CATALOG] + [d for d in by if d not in DIMENSIONS]
     if unknown:
         raise ValueError(f"unknown metrics or dimensions: {unknown}")
-    needs: set[str] = set()
-    for d in {*by, *_filter_dimensions(where)}:
-        needs |= DIMENSIONS[d].needs
-    rows = _attach(log, needs, task_type, employee, department)
+    used = [DIMENSIONS[d] for d in dict.fromkeys([*by, *_filter_dimensions(where)])]
+    rows = _attach(log, used, task_type, employee, department, F.current_date() if as_of is None else F.lit(as_of))
     if where is not None:
         rows = rows.where(where)
     pick = (lambda m: METRIC_CATALOG[m].rounded()) if rounded else (lambda m: METRIC_CATALOG[m].value())
-    keys = [DIMENSIONS[d].column().alias(d) for d in by]
     aggs = [pick(m).alias(m) for m in metrics]
-    out = rows.groupBy(*keys).agg(*aggs) if keys else rows.agg(*aggs)
+    out = rows.groupBy(*by).agg(*aggs) if by else rows.agg(*aggs)
     if having is not None:
         out = out.where(having)
     return out

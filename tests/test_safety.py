@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from lineops.operators import metrics, monitor, reports
 from lineops.plans import tables
@@ -46,6 +47,25 @@ def test_metrics_filtered_by_another_dimension(line):
     assert {(r.task_id, float(r.on_time_pct), r.row_count) for r in got} == {("T1", 50.0, 2), ("T2", 100.0, 1)}
 
 
+@pytest.mark.parametrize(("where", "rows"), [
+    ("month = '2023-12-01' AND weekday = 5", 4), ("week = '2023-12-18'", 0), ("year = '2023-01-01' AND quarter < '2023-10-01'", 0),
+    ("last_name = 'B' AND status = 'late'", 1), ("age = 34", 1), ("dept_name = 'Wheels' AND task_name = 'One'", 2)])
+def test_metrics_filtered_by_what_is_not_stored_in_the_log(line, where, rows):
+    log, employee, department, task_type = line
+    employee = employee.withColumn("birthday", F.when(F.col("gender") == "Male", F.lit("1990-12-31").cast("date")))
+    got = metrics.query_metrics(log, ["row_count"], where=where, task_type=task_type, employee=employee,
+                                department=department, as_of="2024-01-01")
+    assert got.first()[0] == rows
+
+
+def test_metrics_by_every_dimension(line):
+    log, employee, department, task_type = line
+    for names in (list(metrics.DIMENSIONS), *([d] for d in metrics.DIMENSIONS)):
+        got = metrics.query_metrics(log, ["row_count"], by=names, task_type=task_type, employee=employee, department=department)
+        assert got.columns == [*names, "row_count"]
+        assert got.agg(F.sum("row_count")).first()[0] == 4
+
+
 def test_zero_baseline_has_no_gap(spark):
     rows = spark.createDataFrame([(1.0, 0.0), (3.0, 2.0)], "v double, base double")
     assert [r.pct_gap for r in monitor.flag_outliers(rows, "v", baseline="base").orderBy("v").collect()] == [None, 50.0]
