@@ -45,9 +45,11 @@ def log_with_task(log: DataFrame, task_type: DataFrame) -> DataFrame:
 
 
 def log_with_department(log: DataFrame, employee: DataFrame, department: DataFrame) -> DataFrame:
-    """Each log row once per known department of its employee (a ``dept_id`` column is added).
+    """Each row once per known department of its employee (a ``dept_id`` column is added).
 
-    Rows of employees with no known department drop out.
+    Rows of employees with no known department drop out. ``log`` may hold log
+    rows or sums of them per employee; reports that only need sums join those,
+    so that a busy account's rows are added up before they are moved.
     """
     return log.join(employee_departments(employee, department), "employee_id", "inner")
 

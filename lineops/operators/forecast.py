@@ -11,8 +11,9 @@ weekday. With ``t`` the day number and ``g`` the weekday (``G`` weekdays seen,
     bounds   = forecast -/+ z * se,  z = 1.2816 for an 80% interval
 
 Everything the fit needs is a grouped aggregate (``regr_sxx``, ``regr_sxy``,
-``regr_syy``, ``avg``, ``count``) per series and weekday, so the fit costs one
-shuffle of a few rows per series, however long the history is. A series that
+``regr_syy``, ``avg``, ``count``) per series and weekday, summed per series by
+a window over those rows. The fit therefore reads the history once and
+shuffles a few rows per series, however long the history is. A series that
 is an exact line plus a fixed weekday effect has zero residual and is
 continued exactly with zero-width bounds. Future weekdays never seen in a
 series fall back to the series' pooled intercept.
@@ -61,9 +62,7 @@ def fit_forecast(df: DataFrame, series_col: str | None = None) -> DataFrame:
     fewer than 8 points, no spread in time or no residual degrees of freedom
     are left out.
     """
-    pts = _prepare(df, series_col)
-    key = F.coalesce(F.col("series_id"), F.lit("\u0000"))
-    per_g = pts.withColumn("_k", key).groupBy("_k", "series_id", "g").agg(
+    per_g = _prepare(df, series_col).groupBy("series_id", "g").agg(
         F.count(F.lit(1)).alias("n_g"),
         F.avg("t").alias("tbar_g"),
         F.avg("y").alias("ybar_g"),
@@ -72,41 +71,38 @@ def fit_forecast(df: DataFrame, series_col: str | None = None) -> DataFrame:
         F.regr_syy("y", "t").alias("syy_g"),
         F.max("ds").alias("last_g"),
     )
-    per_s = per_g.groupBy("_k").agg(
-        F.sum("n_g").alias("n"),
-        F.count(F.lit(1)).alias("weekdays"),
-        F.sum("sxx_g").alias("sxx"),
-        F.sum("sxy_g").alias("sxy"),
-        F.sum("syy_g").alias("syy"),
-        F.max("last_g").alias("last_ds"),
-        (F.sum(F.col("n_g") * F.col("tbar_g")) / F.sum("n_g")).alias("tbar"),
-        (F.sum(F.col("n_g") * F.col("ybar_g")) / F.sum("n_g")).alias("ybar"),
+    series = Window.partitionBy("series_id")
+
+    def total(value: str | Column) -> Column:
+        return F.sum(value).over(series)
+
+    sums = per_g.select(
+        "series_id", "g", "n_g", "tbar_g", "ybar_g",
+        total("n_g").alias("n"),
+        F.count(F.lit(1)).over(series).alias("weekdays"),
+        total("sxx_g").alias("sxx"),
+        total("sxy_g").alias("sxy"),
+        total("syy_g").alias("syy"),
+        F.max("last_g").over(series).alias("last_ds"),
+        (total(F.col("n_g") * F.col("tbar_g")) / total("n_g")).alias("tbar"),
+        (total(F.col("n_g") * F.col("ybar_g")) / total("n_g")).alias("ybar"),
     ).where((F.col("n") >= MIN_POINTS) & (F.col("sxx") > 0) & (F.col("n") - F.col("weekdays") - 1 >= 1))
     slope = F.col("sxy") / F.col("sxx")
     resid = F.col("syy") - slope * F.col("sxy")
     resid = F.when(resid <= F.lit(EXACT_FIT_TOLERANCE) * F.greatest(F.col("syy"), F.lit(1.0)), F.lit(0.0)).otherwise(resid)
-    per_s = per_s.select(
-        "_k", "n", "weekdays", "sxx", "last_ds", "tbar", "ybar",
-        slope.alias("slope"),
-        (resid / (F.col("n") - F.col("weekdays") - 1)).alias("s2"),
-    )
-    return per_g.join(per_s, "_k", "inner").select(
-        "series_id", "g", "n_g", "tbar_g", "ybar_g", "slope", "s2", "sxx", "n", "weekdays", "last_ds", "tbar", "ybar",
+    return sums.select(
+        "series_id", "g", "n_g", "tbar_g", "ybar_g", slope.alias("slope"),
+        (resid / (F.col("n") - F.col("weekdays") - 1)).alias("s2"), "sxx", "n", "weekdays", "last_ds", "tbar", "ybar",
     )
 
 
-def future_dates(model: DataFrame, periods: int, cadence: str = "business_day") -> DataFrame:
-    """``series_id, ts``: the next ``periods`` Monday-to-Friday dates (or Mondays, for ``cadence='week'``)
-    after each series' last date."""
-    last = model.select("series_id", "last_ds").distinct()
+def future_dates(last: str, periods: int, cadence: str = "business_day") -> Column:
+    """Array of the next ``periods`` Monday-to-Friday dates (or Mondays, for ``cadence='week'``) after a date column."""
     if cadence == "week":
-        first = F.next_day("last_ds", "Mon")
-        seq = F.sequence(first, F.date_add(first, 7 * (periods - 1)), F.expr("INTERVAL 7 DAYS"))
-        return last.select("series_id", F.explode(seq).alias("ts"))
-    seq = F.sequence(F.date_add("last_ds", 1), F.date_add("last_ds", 2 * periods + 7))
-    days = last.select("series_id", F.explode(seq).alias("ts")).where(F.weekday("ts") < 5)
-    w = Window.partitionBy("series_id").orderBy("ts")
-    return days.withColumn("_i", F.row_number().over(w)).where(F.col("_i") <= periods).drop("_i")
+        first = F.next_day(last, "Mon")
+        return F.sequence(first, F.date_add(first, 7 * (periods - 1)), F.expr("INTERVAL 7 DAYS"))
+    days = F.sequence(F.date_add(last, 1), F.date_add(last, 2 * periods + 7))
+    return F.slice(F.filter(days, lambda day: F.weekday(day) < 5), 1, periods)
 
 
 def predict_forecast(model: DataFrame, periods: int, interval: float = 0.8, cadence: str = "business_day",
@@ -114,16 +110,16 @@ def predict_forecast(model: DataFrame, periods: int, interval: float = 0.8, cade
     """Forecast rows ``series_id, ts, forecast, lower_bound, upper_bound`` from a fitted model.
 
     Values are clamped to ``[lower, upper]`` (either may be None for no bound).
+    Each series is one row that holds its weekdays' figures, so the model, and
+    with it the history, is computed once.
     """
     z = _z(interval)
-    dates = future_dates(model, periods, cadence).withColumn("g", F.weekday("ts"))
-    key = F.coalesce(F.col("series_id"), F.lit("\u0000"))
-    series_level = model.select("series_id", "slope", "s2", "sxx", "n", "tbar", "ybar").distinct().withColumn("_k", key)
-    per_g = model.select("series_id", "g", "n_g", "tbar_g", "ybar_g").withColumn("_k", key).drop("series_id")
+    weekdays = F.map_from_entries(F.collect_list(F.struct("g", F.struct("n_g", "tbar_g", "ybar_g"))))
+    per_series = ["slope", "s2", "sxx", "n", "tbar", "ybar", "last_ds"]
     rows = (
-        dates.withColumn("_k", key)
-        .join(series_level.drop("series_id"), "_k", "inner")
-        .join(per_g, ["_k", "g"], "left")
+        model.groupBy("series_id").agg(weekdays.alias("_weekdays"), *[F.max(c).alias(c) for c in per_series])
+        .select("*", F.explode(future_dates("last_ds", periods, cadence)).alias("ts"))
+        .select("*", F.try_element_at("_weekdays", F.weekday("ts")).alias("_g")).select("*", "_g.*")
     )
     t = F.datediff("ts", F.lit(EPOCH).cast("date")).cast("double")
     tb = F.coalesce(F.col("tbar_g"), F.col("tbar"))

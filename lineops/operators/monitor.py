@@ -85,10 +85,11 @@ def check_department_drop(log: DataFrame, employee: DataFrame, department: DataF
     """Rows in the last full week over rows in the week before, per department, against ``1 - max_drop``."""
     m = latest_monday(as_of)
     w1, w0 = m - dt.timedelta(days=7), m - dt.timedelta(days=14)
-    rows = log_with_department(filter_period(log, w0, m).select("task_date", "employee_id"), employee, department)
     last = F.col("task_date") >= F.lit(w1)
-    counts = rows.groupBy("dept_id").agg(
-        facts.count_if(last).alias("last"), facts.count_if(~last).alias("prior")
+    per_employee = filter_period(log, w0, m).groupBy("employee_id").agg(
+        facts.count_if(last).alias("last"), facts.count_if(~last).alias("prior"))
+    counts = log_with_department(per_employee, employee, department).groupBy("dept_id").agg(
+        F.sum("last").alias("last"), F.sum("prior").alias("prior")
     ).where(F.col("prior") > 0)
     return _check(counts, "department_drop", "department", F.col("dept_id"), F.lit(w1),
                   F.col("last") / F.col("prior"), round(1.0 - max_drop, 12), True)

@@ -131,9 +131,9 @@ def orphan_references(child: DataFrame, table: str, column: str, parent: DataFra
     """Non-null foreign key values of ``child.column`` with no exact parent key, with their row counts."""
     keys = parent.select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull())
     return (
-        child.select(column).where(F.col(column).isNotNull())
-        .join(keys, column, "left_anti")
+        child.where(F.col(column).isNotNull())
         .groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
+        .join(keys, column, "left_anti")
         .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                 F.col(column).alias("value"), "row_count")
     )

@@ -87,13 +87,11 @@ def top_employees_on_time(log: DataFrame, k: int = 5) -> DataFrame:
 
 def slowest_employees_per_department(log: DataFrame, employee: DataFrame, department: DataFrame, k: int = 5) -> DataFrame:
     """In each department, the ``k`` employees with the longest mean duration (ties by ID)."""
-    rows = log_with_department(
-        log.where(F.col("actual_end_time").isNotNull()).select("employee_id", "start_time", "actual_end_time"),
+    per_emp = log_with_department(
+        log.where(F.col("actual_end_time").isNotNull()).groupBy("employee_id").agg(
+            F.count(F.lit(1)).alias("finished"), F.avg(facts.duration_min()).alias("avg_duration_min")),
         employee, department,
     )
-    per_emp = rows.groupBy("dept_id", "employee_id").agg(
-        F.count(F.lit(1)).alias("finished"), F.avg(facts.duration_min()).alias("avg_duration_min")
-    )
     order = [F.col("avg_duration_min").desc_nulls_last(), F.col("employee_id")]
     return top_k_per_group(per_emp, ["dept_id"], order, k).select(
         "dept_id", "rank", "employee_id", "finished", "avg_duration_min"

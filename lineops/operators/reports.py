@@ -158,12 +158,11 @@ def delay_by_task(log: DataFrame, task_type: DataFrame) -> DataFrame:
 
 def variance_trend(log: DataFrame, employee: DataFrame, department: DataFrame) -> DataFrame:
     """Mean schedule variance in minutes per month and department, over finished rows."""
-    rows = log_with_department(
-        log.where(F.col("actual_end_time").isNotNull()).select("task_date", "employee_id", "scheduled_end_time", "actual_end_time"),
-        employee, department,
-    )
-    return rows.groupBy(facts.month_start().alias("month"), "dept_id").agg(
-        F.count(F.lit(1)).alias("finished"), F.avg(facts.variance_min()).alias("avg_variance_min")
+    per_employee = log.where(F.col("actual_end_time").isNotNull()).groupBy(
+        facts.month_start().alias("month"), "employee_id").agg(
+        F.count(F.lit(1)).alias("finished"), *_sum_and_count(facts.variance_min(), "variance"))
+    return log_with_department(per_employee, employee, department).groupBy("month", "dept_id").agg(
+        F.sum("finished").alias("finished"), _mean("variance").alias("avg_variance_min")
     )
 
 
@@ -226,6 +225,15 @@ def employee_utilization(log: DataFrame, shift_min: int = SHIFT_MINUTES) -> Data
     )
 
 
+def _sum_and_count(value: Column, name: str) -> list[Column]:
+    """What ``_mean`` needs to average an integer value over groups of groups."""
+    return [F.sum(value).alias(f"_{name}_sum"), F.count(value).alias(f"_{name}_n")]
+
+
+def _mean(name: str) -> Column:
+    return F.try_divide(F.sum(f"_{name}_sum"), F.sum(f"_{name}_n"))
+
+
 def _rate_counts(df: DataFrame, keys) -> DataFrame:
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("tasks"), facts.on_time_count().alias("on"), facts.late_count().alias("late")
@@ -242,12 +250,14 @@ def employees_below_rate(log: DataFrame, pct: float = 80.0) -> DataFrame:
 
 def department_scorecard(log: DataFrame, employee: DataFrame, department: DataFrame) -> DataFrame:
     """Per department: rows, active days, rows per active day, mean duration, on-time percent."""
-    rows = log_with_department(log, employee, department)
-    return rows.groupBy("dept_id").agg(
-        F.count(F.lit(1)).alias("tasks"),
+    per_day = log.groupBy("employee_id", "task_date").agg(
+        F.count(F.lit(1)).alias("tasks"), facts.on_time_count().alias("_on"),
+        *_sum_and_count(facts.duration_min(), "duration"))
+    return log_with_department(per_day, employee, department).groupBy("dept_id").agg(
+        F.sum("tasks").alias("tasks"),
         F.count_distinct("task_date").alias("active_days"),
-        F.avg(facts.duration_min()).alias("avg_duration_min"),
-        facts.on_time_count().alias("_on"),
+        _mean("duration").alias("avg_duration_min"),
+        F.sum("_on").alias("_on"),
     ).select(
         "dept_id", "tasks", "active_days", (F.col("tasks") / F.col("active_days")).alias("tasks_per_day"),
         "avg_duration_min", facts.rounded_percent("_on", "tasks").alias("on_time_pct"),
@@ -258,30 +268,32 @@ def department_utilization(log: DataFrame, employee: DataFrame, department: Data
                            shift_min: int = SHIFT_MINUTES) -> DataFrame:
     """Per department: active minutes over shift minutes of the employee-days worked.
 
-    Employee-days are counted from a per-(department, employee, day) aggregate,
-    so the distinct count never sees raw rows.
+    Employee-days are counted from a per-(employee, day) aggregate, so neither
+    the join nor the count sees raw rows.
     """
-    per_day = (
-        log_with_department(log.select("task_date", "employee_id", "start_time", "actual_end_time"), employee, department)
-        .groupBy("dept_id", "employee_id", "task_date")
-        .agg(F.sum(_active_seconds()).alias("_sec"))
-    )
-    return per_day.groupBy("dept_id").agg(
+    return _department_load(log, employee, department, shift_min).select(
+        "dept_id", "employee_days", "active_min", "utilization")
+
+
+def _department_load(log: DataFrame, employee: DataFrame, department: DataFrame, shift_min: int) -> DataFrame:
+    """Employee-days, active minutes, utilization, rows and on-time rows per department."""
+    per_day = log.groupBy("employee_id", "task_date").agg(
+        F.sum(_active_seconds()).alias("_sec"), F.count(F.lit(1)).alias("tasks"), facts.on_time_count().alias("on"))
+    return log_with_department(per_day, employee, department).groupBy("dept_id").agg(
         F.count(F.lit(1)).alias("employee_days"),
         (F.coalesce(F.sum("_sec"), F.lit(0)) / F.lit(60.0)).alias("active_min"),
+        F.sum("tasks").alias("tasks"), F.sum("on").alias("on"),
     ).withColumn("utilization", F.col("active_min") / (F.lit(float(shift_min)) * F.col("employee_days")))
 
 
 def bottleneck_department(log: DataFrame, employee: DataFrame, department: DataFrame,
                           shift_min: int = SHIFT_MINUTES) -> DataFrame:
     """Departments ranked by utilization (highest first), then unrounded on-time rate (lowest first)."""
-    util = department_utilization(log, employee, department, shift_min).select("dept_id", "utilization")
-    rates = _rate_counts(log_with_department(log, employee, department), ["dept_id"]).select(
-        "dept_id", facts.unrounded_percent("on", "tasks").alias("_rate"), facts.rounded_percent("on", "tasks").alias("on_time_pct")
-    )
-    w = Window.orderBy(F.col("utilization").desc_nulls_last(), F.col("_rate").asc_nulls_last(), F.col("dept_id"))
-    return util.join(rates, "dept_id", "inner").select(
-        "dept_id", "utilization", "on_time_pct", F.row_number().over(w).cast("int").alias("rank")
+    rate = facts.unrounded_percent("on", "tasks")
+    w = Window.orderBy(F.col("utilization").desc_nulls_last(), rate.asc_nulls_last(), F.col("dept_id"))
+    return _department_load(log, employee, department, shift_min).select(
+        "dept_id", "utilization", facts.rounded_percent("on", "tasks").alias("on_time_pct"),
+        F.row_number().over(w).cast("int").alias("rank"),
     )
 
 
@@ -452,9 +464,9 @@ def unfinished_bikes(log: DataFrame, first_task: str = FIRST_TASK, final_task: s
 
 def department_tasks(log: DataFrame, employee: DataFrame, department: DataFrame) -> DataFrame:
     """Rows and distinct employees per department and task ID as stored."""
-    rows = log_with_department(log.select("task_id", "employee_id"), employee, department)
-    return rows.groupBy("dept_id", "task_id").agg(
-        F.count(F.lit(1)).alias("tasks"), F.count_distinct("employee_id").alias("employees")
+    per_employee = log.groupBy("task_id", "employee_id").agg(F.count(F.lit(1)).alias("tasks"))
+    return log_with_department(per_employee, employee, department).groupBy("dept_id", "task_id").agg(
+        F.sum("tasks").alias("tasks"), F.count(F.lit(1)).alias("employees")
     )
 
 
@@ -478,9 +490,9 @@ def department_task_breakdown(log: DataFrame, employee: DataFrame, department: D
 def staffing_vs_week(log: DataFrame, employee: DataFrame, department: DataFrame) -> DataFrame:
     """Active employees per department and day against that department's mean over the same week."""
     daily = (
-        log_with_department(log.select("task_date", "employee_id"), employee, department)
+        log_with_department(log.select("task_date", "employee_id").distinct(), employee, department)
         .groupBy("dept_id", "task_date")
-        .agg(F.count_distinct("employee_id").alias("active_employees"))
+        .agg(F.count(F.lit(1)).alias("active_employees"))
         .withColumn("week_start", facts.week_start())
     )
     w = Window.partitionBy("dept_id", "week_start")
@@ -562,14 +574,17 @@ def period_task_scorecard(log: DataFrame, task_type: DataFrame, as_of) -> DataFr
 
     The log is scanned once: each row is tagged with every period it lies in
     and the tags are exploded before one aggregation. The prior business day
-    can lie any time before ``as_of``, so no earlier bound is set on dates.
+    can lie any time before ``as_of``; other rows are read from the earliest
+    period's start only.
     """
     periods = named_periods(log, as_of)
     tags = F.array(*[
         F.when((F.col("task_date") >= s) & (F.col("task_date") < e), F.struct(F.lit(name).alias("period"), s.alias("period_start")))
         for name, s, e in periods
     ])
-    rows = known_task_rows(log.where(F.col("task_date") < F.lit(as_date(as_of))), task_type)
+    first = F.least(*[start for name, start, _ in periods if name != "prior_business_day"])
+    wanted = (F.col("task_date") >= first) | (F.col("task_date") == prior_business_day(log, as_of))
+    rows = known_task_rows(log.where((F.col("task_date") < F.lit(as_date(as_of))) & wanted), task_type)
     tagged = (
         rows.select("*", F.explode(tags).alias("_tag"))
         .where(F.col("_tag").isNotNull())
@@ -609,15 +624,15 @@ def worst_department_drilldown(log: DataFrame, employee: DataFrame, department:
     The worst department is found with a top-1 and applied as a semi-join, so
     nothing is collected to the Spark driver.
     """
-    rows = log_with_department(log, employee, department)
+    staff = log_with_department(_rate_counts(log, ["employee_id"]), employee, department)
     worst = (
-        _rate_counts(rows, ["dept_id"])
+        staff.groupBy("dept_id").agg(F.sum("on").alias("on"), F.sum("tasks").alias("tasks"))
         .select("dept_id", facts.unrounded_percent("on", "tasks").alias("_rate"))
         .orderBy(F.col("_rate").asc_nulls_last(), "dept_id")
         .limit(1)
         .select("dept_id")
     )
-    per_emp = _rate_counts(rows.join(worst, "dept_id", "left_semi"), ["dept_id", "employee_id"]).withColumn(
+    per_emp = staff.join(worst, "dept_id", "left_semi").withColumn(
         "_rate", facts.unrounded_percent("on", "tasks")
     )
     top = per_emp.orderBy(F.col("_rate").asc_nulls_last(), F.col("tasks").desc(), "employee_id").limit(k)
@@ -671,11 +686,11 @@ def task_handoff_gaps(log: DataFrame) -> DataFrame:
 def tasks_by_hour(log: DataFrame, employee: DataFrame, department: DataFrame) -> DataFrame:
     """Per department of the employee and hour of day the task started (0-23): rows, exact on-time
     percent and mean duration in whole minutes, to see how load and lateness spread over the shift."""
-    rows = log_with_department(
-        log.select("employee_id", "start_time", "scheduled_end_time", "actual_end_time"), employee, department)
-    return rows.groupBy("dept_id", facts.idiv(F.col("start_time"), F.lit(3600)).cast("int").alias("hour")).agg(
-        F.count(F.lit(1)).alias("task_rows"),
-        facts.on_time_count().alias("_on"),
-        F.avg(facts.duration_min()).alias("avg_duration_min"),
+    per_employee = log.groupBy(
+        "employee_id", facts.idiv(F.col("start_time"), F.lit(3600)).cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("task_rows"), facts.on_time_count().alias("_on"),
+        *_sum_and_count(facts.duration_min(), "duration"))
+    return log_with_department(per_employee, employee, department).groupBy("dept_id", "hour").agg(
+        F.sum("task_rows").alias("task_rows"), F.sum("_on").alias("_on"), _mean("duration").alias("avg_duration_min"),
     ).select("dept_id", "hour", "task_rows", facts.rounded_percent("_on", "task_rows").alias("on_time_pct"),
              "avg_duration_min")

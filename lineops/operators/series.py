@@ -48,10 +48,11 @@ def v_task_duration_daily(log: DataFrame) -> DataFrame:
 
 def v_dept_daily_throughput(log: DataFrame, employee: DataFrame, department: DataFrame) -> DataFrame:
     """``ds, series_id, y``: log rows per date and department of the employee."""
+    per_employee = log.groupBy("task_date", "employee_id").agg(F.count(F.lit(1)).alias("y"))
     return (
-        log_with_department(log.select("task_date", "employee_id"), employee, department)
+        log_with_department(per_employee, employee, department)
         .groupBy(F.col("task_date").alias("ds"), F.col("dept_id").alias("series_id"))
-        .agg(F.count(F.lit(1)).alias("y"))
+        .agg(F.sum("y").alias("y"))
     )
 
 

@@ -42,3 +42,15 @@ def test_no_row_at_a_time_python_in_any_batch_job(spark):
         assert "BatchEvalPython" not in p, name
         if name not in ("resolve_aliases", "resolve_entities"):
             assert "ArrowEvalPython" not in p, name
+
+
+def test_forecasts_read_the_log_once(spark):
+    for job in (jobs.forecast_bike_output, jobs.forecast_on_time_rate, jobs.forecast_task_duration, jobs.forecast_dept_throughput):
+        assert plan_of(job(spark, data_dir("sf0.01"))).count("task_log.parquet") == 1
+
+
+def test_departments_join_sums_of_the_log(spark):
+    for job in (jobs.department_scorecard, jobs.bottleneck_department, jobs.variance_trend, jobs.tasks_by_hour):
+        p = plan_of(job(spark, data_dir("sf0.01")))
+        assert p.count("task_log.parquet") == 1
+        assert "HashAggregate" in p[p.index("Join"):p.index("task_log.parquet")]
