@@ -46,6 +46,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def remove(spark: SparkSession, made: str) -> None:
+    """Remove a folder that the caller wrote earlier in the same run."""
+    fs, p = _fs(spark, made)
+    fs.delete(p, True)
+
+
 def versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Committed version numbers of a versioned table, ascending."""
     out = []
@@ -61,27 +67,33 @@ def current_version_path(spark: SparkSession, table_dir: str) -> str | None:
     return f"{table_dir}/v{v[-1]:010d}" if v else None
 
 
-def commit_version(spark: SparkSession, table_dir: str, parts: dict[str, DataFrame],
-                   partition_by: dict[str, list[str]] | None = None) -> str:
-    """Write named DataFrames as one new version of ``table_dir`` and commit it with one rename.
-
-    ``parts`` maps a sub-folder name to its DataFrame, so a table and its
-    bookkeeping (for example the list of loaded files) change together.
-    """
-    stage = f"{table_dir}/_staging-{uuid.uuid4().hex}"
+def commit_folder(spark: SparkSession, target: str, parts: dict[str, DataFrame],
+                  partition_by: dict[str, list[str]] | None = None) -> None:
+    """Write named DataFrames into sub-folders of ``target``, which appears whole, by one rename, or not at all."""
+    parent = target.rpartition("/")[0]
+    stage = f"{parent}/_staging-{uuid.uuid4().hex}"
     for name, df in parts.items():
         w = df.write.mode("errorifexists")
         cols = (partition_by or {}).get(name)
         if cols:
             w = w.partitionBy(*cols)
         w.parquet(f"{stage}/{name}")
-    existing = versions(spark, table_dir)
-    nxt = (existing[-1] + 1) if existing else 1
-    target = f"{table_dir}/v{nxt:010d}"
-    # Renaming onto a folder that another writer made meanwhile would put this version inside it.
+    # Renaming onto a folder that another writer made meanwhile would put this one inside it.
     lost = path_exists(spark, target) or not rename(spark, stage, target)
     if lost or path_exists(spark, f"{target}/{stage.rpartition('/')[2]}"):
         raise RuntimeError(f"could not commit {target}; another writer may have committed it first")
+
+
+def commit_version(spark: SparkSession, table_dir: str, parts: dict[str, DataFrame],
+                   partition_by: dict[str, list[str]] | None = None) -> str:
+    """Write named DataFrames as one new version of ``table_dir`` and commit it with one rename.
+
+    ``parts`` maps a sub-folder name to its DataFrame, so a table and its
+    bookkeeping (for example the list of loaded files) change together.
+    """
+    existing = versions(spark, table_dir)
+    target = f"{table_dir}/v{(existing[-1] + 1) if existing else 1:010d}"
+    commit_folder(spark, target, parts, partition_by)
     return target
 
 

@@ -11,16 +11,24 @@ The streamed log is stored partitioned by ``task_date``, and a micro-batch
 rewrites only the dates its drop touches: the dates of the incoming rows and
 of the rows they replace. The replaced rows are found by a semi-join of the
 log's key columns to the drop's keys (broadcast when small, so the log is
-scanned but not shuffled); the touched dates are rebuilt from their own
-partitions and written back with dynamic partition overwrite. The cost of a
-micro-batch therefore follows the size of the drop and the days it touches,
-not the size of the log. A date left without rows keeps one marker row with a
-NULL bike ID, which readers skip.
-
-The stream's checkpoint records which landed files were read and the loaded
-copies are appended to a list after their rows are written; a replayed batch
-rewrites the same dates with the same rows, so a restart neither loses nor
-repeats a file.
+scanned but not shuffled). The cost of a micro-batch therefore follows the
+size of the drop and the days it touches, not the size of the log. Each
+rewritten date also gets one marker row, which readers skip, so that a date
+left without rows is overwritten too.
+
+The work folder holds::
+
+    table/log       the task log, one folder per date
+    batches/<id>    what a micro-batch did: its touched dates as they are to be
+                    (until they are in the log), the copies it loaded and the
+                    lines it rejected
+    checkpoint      which landed files were read
+
+A micro-batch first commits its folder under ``batches`` with one rename and
+then overwrites the log's dates from it. Stopped before the rename, it left no
+trace; stopped later, the replay finds the folder and overwrites the same dates
+with the same rows. So a restart neither loses nor repeats a file or a rejected
+line. The checkpoint numbers the batches: keep it with the other two.
 """
 
 from __future__ import annotations
@@ -29,12 +37,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lineops.session import checkpoint_root
 from lineops.sources import load, stage, store
 from lineops.sources.tables import STAGE_LINES, TASK_LOG, TASK_LOG_KEY
 
 LOG_COLUMNS = [f.name for f in TASK_LOG.fields]
-_STORED = T.StructType([f for f in TASK_LOG.fields if f.name != "task_date"] + [T.StructField("task_date", T.DateType())])
+MARKER = "is_marker"
+_STORED = T.StructType([*TASK_LOG.fields, T.StructField(MARKER, T.BooleanType())])
 
 
 def read_stage_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -47,73 +55,79 @@ def read_stage_stream(spark: SparkSession, landing_dir: str, files_per_batch: in
     )
 
 
-def read_partitioned_log(spark: SparkSession, log_dir: str) -> DataFrame:
+def read_partitioned_log(spark: SparkSession, work: str) -> DataFrame:
     """The streamed task log, marker rows left out."""
-    return spark.read.schema(_STORED).parquet(log_dir).where(F.col("bike_unit_id").isNotNull()).select(*LOG_COLUMNS)
+    return spark.read.schema(_STORED).parquet(f"{work}/table/log").where(F.col(MARKER).isNull()).select(*LOG_COLUMNS)
 
 
-def start_partitioned_log(spark: SparkSession, task_log: DataFrame, log_dir: str) -> None:
+def start_partitioned_log(spark: SparkSession, task_log: DataFrame, work: str) -> None:
     """Write the starting task log partitioned by date, once."""
-    if not store.path_exists(spark, log_dir):
-        task_log.select(*LOG_COLUMNS).repartition("task_date").write.partitionBy("task_date").parquet(log_dir)
+    if not store.path_exists(spark, f"{work}/table"):
+        start = task_log.select(*LOG_COLUMNS).repartition("task_date")
+        store.commit_folder(spark, f"{work}/table", {"log": start}, {"log": ["task_date"]})
 
 
-def _loaded(spark: SparkSession, files_dir: str) -> DataFrame:
-    if not store.path_exists(spark, files_dir):
-        return spark.createDataFrame([], load.LOADED_FILES)
-    return spark.read.schema(load.LOADED_FILES).parquet(files_dir)
+def _of_all_batches(spark: SparkSession, work: str, part: str, schema: T.StructType) -> DataFrame:
+    done = [name for name in store.list_names(spark, f"{work}/batches") if not name.startswith("_")]
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{work}/batches/{name}/{part}" for name in done])
 
 
-def upsert_drop(spark: SparkSession, stage_lines: DataFrame, log_dir: str, files_dir: str, quarantine_dir: str) -> None:
+def upsert_drop(spark: SparkSession, stage_lines: DataFrame, batch_id: int, work: str) -> None:
     """Apply the pending task-log copies in ``stage_lines`` to the date-partitioned log."""
-    copies = load.pending_copies(stage_lines, stage.TASK_LOG_PREFIX, _loaded(spark, files_dir)).persist()
-    try:
-        if copies.isEmpty():
-            return
+    batch = f"{work}/batches/{batch_id:010d}"
+    replayed = store.path_exists(spark, batch)
+    if not replayed:
+        loaded = _of_all_batches(spark, work, "files", load.LOADED_FILES)
+        copies = load.pending_copies(stage_lines, stage.TASK_LOG_PREFIX, loaded).persist()
         parsed = stage.parse_task_log_lines(
             stage_lines.join(copies.select(*stage.COPY_KEY), stage.COPY_KEY, "left_semi")).persist()
         try:
-            _apply(spark, parsed, copies, log_dir, files_dir, quarantine_dir)
+            if copies.isEmpty():
+                return
+            store.commit_folder(spark, batch, {
+                "dates": _touched_dates(read_partitioned_log(spark, work), parsed.where("ok")).repartition("task_date"),
+                "rejects": parsed.where(~F.col("ok")).select(*load.QUARANTINE.fieldNames()),
+                "files": copies,
+            })
         finally:
             parsed.unpersist()
-    finally:
-        copies.unpersist()
-
-
-def _apply(spark: SparkSession, parsed: DataFrame, copies: DataFrame, log_dir: str, files_dir: str,
-           quarantine_dir: str) -> None:
+            copies.unpersist()
+    if store.path_exists(spark, f"{batch}/dates"):
+        dates = spark.read.schema(_STORED).parquet(f"{batch}/dates")
+        store.write_partitions(dates.repartition("task_date"), f"{work}/table/log", ["task_date"])
+        # Renamed first, so that a removal stopped half way is never taken for the dates' rows.
+        store.rename(spark, f"{batch}/dates", f"{batch}/_applied")
+        if not replayed:
+            store.remove(spark, f"{batch}/_applied")
+
+
+def _touched_dates(current: DataFrame, lines: DataFrame) -> DataFrame:
+    """All rows, after the upsert of ``lines``, of every date that gains, changes or loses a row."""
     key = list(TASK_LOG_KEY)
-    winners = load.upsert_winners(parsed.where("ok"), key, LOG_COLUMNS)
+    winners = load.upsert_winners(lines, key, LOG_COLUMNS)
     keys = winners.select(*key)
-    current = read_partitioned_log(spark, log_dir)
     dates = (
         current.select(*key, "task_date").join(keys, key, "left_semi").select("task_date")
         .unionByName(winners.select("task_date")).distinct()
     )
     touched = [r[0] for r in dates.collect()]
-    if touched:
-        checkpoint_root(spark)
-        kept = current.where(F.col("task_date").isin(touched)).join(keys, key, "left_anti")
-        rebuilt = kept.unionByName(winners.select(*LOG_COLUMNS))
-        markers = spark.createDataFrame([(d,) for d in touched], "task_date date").join(
-            rebuilt.select("task_date").distinct(), "task_date", "left_anti").select(
-            *[F.col("task_date") if c == "task_date" else F.lit(None).cast(TASK_LOG[c].dataType).alias(c)
-              for c in LOG_COLUMNS])
-        new_parts = rebuilt.unionByName(markers).checkpoint(eager=True)
-        store.write_partitions(new_parts.repartition("task_date"), log_dir, ["task_date"])
-    parsed.where(~F.col("ok")).select("file_name", "staged_at", "line_no", "error").write.mode("append").parquet(
-        quarantine_dir)
-    copies.write.mode("append").parquet(files_dir)
+    in_touched = F.col("task_date").isin([d for d in touched if d is not None])
+    if None in touched:
+        in_touched = in_touched | F.col("task_date").isNull()
+    rows = current.where(in_touched).join(keys, key, "left_anti").unionByName(winners)
+    markers = current.sparkSession.createDataFrame([(d,) for d in touched], "task_date date").withColumn(MARKER, F.lit(True))
+    return rows.unionByName(markers, allowMissingColumns=True).select(*_STORED.fieldNames())
 
 
 def ingest_task_log_stream(spark: SparkSession, landing_dir: str, work: str, task_log: DataFrame,
                            available_now: bool = True):
     """Start (or resume) the ingestion query; with ``available_now`` it drains what has landed and stops."""
-    log_dir = f"{work}/log"
-    start_partitioned_log(spark, task_log, log_dir)
+    start_partitioned_log(spark, task_log, work)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_drop(spark, batch, log_dir, f"{work}/loaded_files", f"{work}/quarantine")
+        upsert_drop(spark, batch, batch_id, work)
 
     w = read_stage_stream(spark, landing_dir).writeStream.foreachBatch(apply).option(
         "checkpointLocation", f"{work}/checkpoint")
@@ -127,12 +141,9 @@ def ingest_task_log_stream(spark: SparkSession, landing_dir: str, work: str, tas
 def stream_ingest_task_log(spark: SparkSession, landing_dir: str, work: str, task_log: DataFrame) -> DataFrame:
     """Drain the landing folder into the task log under ``work`` and return the resulting log."""
     ingest_task_log_stream(spark, landing_dir, work, task_log)
-    return read_partitioned_log(spark, f"{work}/log")
+    return read_partitioned_log(spark, work)
 
 
 def quarantine(spark: SparkSession, work: str) -> DataFrame:
     """Rejected lines of every applied micro-batch."""
-    path = f"{work}/quarantine"
-    if not store.path_exists(spark, path):
-        return spark.createDataFrame([], load.QUARANTINE)
-    return spark.read.schema(load.QUARANTINE).parquet(path)
+    return _of_all_batches(spark, work, "rejects", load.QUARANTINE)

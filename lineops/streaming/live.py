@@ -21,6 +21,7 @@ from lineops.functions import facts
 from lineops.sources import store
 from lineops.sources.tables import TASK_LOG
 
+KEPT_VERSIONS = 3
 
 def read_log_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The task-log Parquet files under ``landing_dir`` as a stream, in arrival order."""
@@ -57,12 +58,18 @@ def run_board(spark: SparkSession, board: DataFrame, board_dir: str, checkpoint_
               available_now: bool = True):
     """Run a board query that rewrites ``board_dir`` with the complete result after each micro-batch.
 
+    The last few versions that the run wrote stay, for readers that have just opened one.
+
     With ``available_now`` the query processes everything that has landed and
     stops (a scheduled run); otherwise it keeps running every few seconds.
     """
 
+    made: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.commit_version(spark, board_dir, {"data": batch})
+        made.append(store.commit_version(spark, board_dir, {"data": batch}))
+        if len(made) > KEPT_VERSIONS:
+            store.remove(spark, made.pop(0))
 
     w = board.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
