@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lineops.functions import facts
 from lineops.functions.facts import FINAL_TASK, FIRST_TASK
-from lineops.operators.process import task_prerequisites
+from lineops.operators.process import prerequisite_closure, task_prerequisites
 from lineops.operators.quality import dedupe_task_log
 from lineops.operators.reports import bike_spans
 
@@ -129,3 +129,56 @@ def work_in_progress(repaired: DataFrame) -> DataFrame:
     return moves.withColumn("present", present).groupBy("hour").agg(
         F.sum("bikes").alias("bikes"), F.max("present").alias("peak"), F.sum("sec").alias("sec")).select(
         F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"), "bikes", "peak", (F.col("sec") / F.lit(3600.0)).alias("avg_bikes"))
+
+
+def bike_build_records(repaired: DataFrame, task_type: DataFrame, final_task: str = FINAL_TASK) -> DataFrame:
+    """One record per unit for tracing faults: its steps in order with who did them and when, and the tasks without a row.
+
+    Rows of ``repair_task_log`` under a rework ID belong to the original unit and are marked as rework.
+    """
+    original = F.regexp_extract("bike_unit_id", REWORK_ID, 1)
+    late = F.when(F.col("ended_at").isNotNull(), F.coalesce(F.col("ended_at") > F.col("due_at"), F.lit(False)))
+    step = F.struct("started_at", "task_id", "bike_unit_id", "employee_id", "ended_at", late.alias("late"),
+                    (original != "").alias("rework"))
+    shown = ["task_id", "employee_id", "started_at", "ended_at", "late", "rework"]
+    tasks = task_type.agg(F.sort_array(F.collect_set("task_id"))).scalar()
+    return repaired.groupBy(F.when(original != "", original).otherwise(F.col("bike_unit_id")).alias("unit_id")).agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("finished_at"),
+        F.max(F.col("task_id") == final_task).alias("complete"),
+        F.collect_set("task_id").alias("logged"), F.sort_array(F.collect_list(step)).alias("steps")).select(
+        "unit_id", "started_at", "finished_at", "complete", F.array_except(tasks, "logged").alias("missing_tasks"),
+        F.transform("steps", lambda s: F.struct(*[s[c].alias(c) for c in shown])).alias("steps"))
+
+
+def parallel_build_savings(repaired: DataFrame, task_type: DataFrame) -> DataFrame:
+    """Seconds that each finished bike took, and would have taken had every task begun once its prerequisites were done.
+
+    Tasks are put in order once, by how many others must precede them, which places each after its prerequisites. Every
+    bike's finish times then follow in one pass over that list. A process with a cycle has no such order and gives nulls.
+    """
+    known = task_type.select("task_id").where(F.col("task_id").isNotNull()).distinct()
+    edges = task_prerequisites(task_type).where(F.col("task_id") != F.col("prerequisite_id")).join(
+        known.withColumnRenamed("task_id", "prerequisite_id"), "prerequisite_id", "left_semi")
+    needed = edges.groupBy("task_id").agg(F.collect_set("prerequisite_id").alias("needed"))
+    before = prerequisite_closure(edges).groupBy("task_id").agg(
+        F.count(F.lit(1)).alias("before"), F.max("in_cycle").alias("in_cycle"))
+    ordered = known.join(needed, "task_id", "left").join(before, "task_id", "left").agg(
+        F.sort_array(F.collect_list(F.struct(
+            F.coalesce("before", F.lit(0)).alias("before"), "task_id", F.coalesce("needed", F.array().cast("array<string>")).alias("needed")))).alias("tasks"),
+        F.coalesce(F.max("in_cycle"), F.lit(False)).alias("cyclic"))
+    plan = ordered.select(F.struct("tasks", "cyclic")).scalar()
+    seconds = F.unix_seconds("ended_at") - F.unix_seconds("started_at")
+    built = repaired.join(known, "task_id", "left_semi").groupBy("bike_unit_id").agg(
+        F.map_from_entries(F.collect_list(F.when(seconds.isNotNull(), F.struct("task_id", seconds)))).alias("took"),
+        (F.unix_seconds(F.max("ended_at")) - F.unix_seconds(F.min("started_at"))).alias("actual_sec"),
+    ).withColumn("plan", plan).where(F.size("took") == F.size("plan.tasks"))
+
+    def finish(done: Column, task: Column) -> Column:
+        ready = F.array_max(F.transform(task["needed"], lambda p: F.try_element_at(done, p)))
+        end = F.coalesce(ready, F.lit(0)) + F.try_element_at("took", task["task_id"])
+        return F.map_concat(done, F.create_map(task["task_id"], end))
+
+    done = F.aggregate("plan.tasks", F.create_map().cast("map<string,bigint>"), finish)
+    ideal = F.when(~F.col("plan.cyclic"), F.array_max(F.map_values(done)))
+    return built.select("bike_unit_id", "actual_sec", ideal.alias("ideal_sec")).withColumn(
+        "saved_sec", F.col("actual_sec") - F.col("ideal_sec"))

@@ -458,3 +458,19 @@ def work_in_progress(spark: SparkSession, root: str) -> DataFrame:
 def fair_employee_speed(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return staffing.fair_employee_speed(bikes.repair_task_log(t.task_log, t.task_type), t.employee, t.department)
+
+
+def parallel_build_savings(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return bikes.parallel_build_savings(bikes.repair_task_log(t.task_log, t.task_type), t.task_type)
+
+
+def staffing_plan(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    repaired = bikes.repair_task_log(t.task_log, t.task_type)
+    return staffing.staffing_plan(t.forecast_run, repaired, t.shift_roster, t.employee, t.department)
+
+
+def peer_pairings(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return staffing.peer_pairings(t.task_log, t.task_type, t.shift_roster)

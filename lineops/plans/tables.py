@@ -309,3 +309,10 @@ def write_repaired_log(spark: SparkSession, log: DataFrame, task_type: DataFrame
     path = store.commit_version(spark, table_dir, {
         "rows": bikes.trusted_rows(dated), "quarantine": dated.where(F.col("reason").isNotNull())})
     return store.read_part(spark, path, "rows")
+
+
+def bike_build_records_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write one build record per bike as a table and return it."""
+    t = load_tables(spark, root)
+    records = bikes.bike_build_records(bikes.repair_task_log(t.task_log, t.task_type), t.task_type)
+    return store.replace_table(spark, records, work_dir(spark, "bike_build_records") + "/table")
