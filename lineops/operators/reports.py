@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lineops.functions import facts
 from lineops.functions.facts import FINAL_TASK, FIRST_TASK, SHIFT_MINUTES
 from lineops.operators.dims import employee_departments, known_task_rows, log_with_department
+from lineops.operators.ranking import period_change
 from lineops.operators.series import v_daily_bike_output
 
 
@@ -439,13 +440,7 @@ def weekly_output_change(log: DataFrame, final_task: str = FINAL_TASK) -> DataFr
         .groupBy(facts.week_start().alias("week_start"))
         .agg(F.count_distinct("bike_unit_id").alias("bikes"))
     )
-    prev = weekly.select(F.date_add("week_start", 7).alias("week_start"), F.col("bikes").alias("prev_bikes"))
-    return weekly.join(prev, "week_start", "left").select(
-        "week_start", "bikes", "prev_bikes",
-        (F.col("bikes") - F.col("prev_bikes")).alias("difference"),
-        F.when(F.col("prev_bikes") != 0,
-               F.lit(100.0) * (F.col("bikes") - F.col("prev_bikes")) / F.col("prev_bikes")).alias("pct_change"),
-    )
+    return period_change(weekly, "week_start", "bikes")
 
 
 def unfinished_bikes(log: DataFrame, first_task: str = FIRST_TASK, final_task: str = FINAL_TASK) -> DataFrame:

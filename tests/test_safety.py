@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from lineops.operators import metrics, monitor, reports
+from lineops.operators import dims, metrics, monitor, ranking, reports
 from lineops.plans import tables
 from lineops.sources import stage, store
 from lineops.sources.tables import DEPARTMENT, EMPLOYEE, FORECAST_RUN, TASK_LOG, TASK_TYPE
@@ -90,3 +90,24 @@ def test_second_writer_of_a_version_fails(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "versions", lambda *_: [])
     with pytest.raises(RuntimeError):
         store.commit_version(spark, f"{tmp_path}/t", {"data": one})
+
+
+def test_joins_keep_rows_with_a_partner(spark, line):
+    log, employee, department, task_type = line
+    stray = spark.createDataFrame([(DAY, 0, 60, 60, "t1", "100-00009", "x"), (DAY, 0, 60, 60, None, None, "y")], TASK_LOG)
+    rows = log.unionByName(stray)
+    assert sorted(r.last_name for r in dims.log_with_employee(rows, employee).collect()) == ["B", "B", "B", "D"]
+    assert sorted(r.task_name for r in dims.log_with_task(rows, task_type).collect()) == ["One", "One", "One", "Two"]
+    moved = employee.unionByName(spark.createDataFrame([("100-00001", "A", "B", "a@x", "Female", None, "FRM"),
+                                                        ("100-00003", "E", "F", "e@x", "Male", None, "frm")], EMPLOYEE))
+    assert sorted((r.employee_id, r.dept_name) for r in dims.employee_with_department(moved, department).collect()) == [
+        ("100-00001", "Frame"), ("100-00001", "Wheels"), ("100-00002", "Frame")]
+    assert sorted(r.dept_id for r in dims.log_with_department(rows, moved, department).collect()) == ["FRM"] * 4 + ["WHL"] * 3
+
+
+def test_change_needs_the_period_before(spark):
+    day = lambda n: DAY + dt.timedelta(days=n)
+    rows = spark.createDataFrame([("a", day(0), 0), ("a", day(7), 4), ("a", day(14), 5), ("a", day(28), 9), ("b", day(7), 1)], "k string, week date, n int")
+    got = ranking.period_change(rows, "week", "n", ["k"]).orderBy("k", "week").collect()
+    assert [(r.prev_n, r.difference, r.pct_change) for r in got] == [
+        (None, None, None), (0, 4, None), (4, 1, 25.0), (None, None, None), (None, None, None)]
