@@ -1,4 +1,4 @@
-"""Encoding and decoding with a word-based BPE vocabulary: frequent words from a lexicon, others merged exactly."""
+"""Encoding and decoding with a word-based BPE vocabulary: whole words from a lexicon, others merged exactly."""
 
 from __future__ import annotations
 
@@ -17,7 +17,6 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineops.llm.columns import text_or_empty
 from lineops.llm.lexicon import Lexicon, build
 
 #: What Unicode calls white space; Python's own notion adds the four separators U+001C to U+001F.
@@ -89,6 +88,12 @@ class WordBpe:
             offer(left, after[left])
         return [i for i in ids if i >= 0]
 
+    def whole_words(self) -> list[bytes]:
+        """The words that the vocabulary holds in one piece, in ascending order."""
+        byte = {c: b for b, c in enumerate(byte_letters())}
+        ending = (t.removesuffix(WORD_END) for i, t in self.pieces.items() if t.endswith(WORD_END) and self.special.get(t) != i)
+        return sorted({bytes(map(byte.__getitem__, word)) for word in ending if word})
+
     def parts(self, text: str) -> list[str]:
         """The pieces of a text without white space or special tokens; each is merged by itself."""
         # Lower-casing goes letter by letter, so a capital sigma never takes its final form.
@@ -135,23 +140,11 @@ class Encoder:
         return " ".join(map(self.bpe.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def frequent_words(docs: DataFrame, most: int = 50_000, sample: int = 10_000) -> list[str]:
-    """The ``most`` frequent words between white space in about ``sample`` documents.
-
-    They only make encoding faster: words that the lexicon lacks are merged, with the same ids.
-    """
-    docs = docs.select("text").sample(min(1.0, sample / max(1, docs.count())), seed=3)
-    words = docs.select(F.explode(F.split(text_or_empty(), r"\s+")).alias("word")).where("word != ''")
-    counts = words.groupBy("word").agg(F.count("*").alias("n")).where("n > 1")
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(most).collect() if CHUNK.fullmatch(r.word)]
-
-
-def share_lexicon(spark: SparkSession, bpe: WordBpe, words: list[str]) -> str:
-    """Compiles the pieces of ``words`` and hands the file to all executors; returns its name for ``SparkFiles``."""
-    pieces = sorted({p.encode("utf-8", "surrogatepass") for w in words for p in bpe.parts(w)})
+def share_lexicon(spark: SparkSession, bpe: WordBpe) -> str:
+    """Compiles the vocabulary's whole words and hands the file to all executors; returns its name for ``SparkFiles``."""
     handle, path = tempfile.mkstemp(prefix="lexicon-", suffix=".bin")
     with os.fdopen(handle, "wb") as f:
-        f.write(build((p, bpe.merged(p)) for p in pieces))
+        f.write(build((p, bpe.merged(p)) for p in bpe.whole_words()))
     spark.sparkContext.addFile(path)
     return os.path.basename(path)
 
@@ -188,7 +181,7 @@ def encode(docs: DataFrame, tokenizer: str, decode: bool = False) -> DataFrame:
     32-bit integers; ``decoded`` is null unless asked for. A null text has no tokens, like an empty one.
     """
     spark, bpe = docs.sparkSession, WordBpe(tokenizer)
-    lexicon = share_lexicon(spark, bpe, frequent_words(docs))
+    lexicon = share_lexicon(spark, bpe)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text").mapInArrow(
         _encoded(spark.sparkContext.broadcast(bpe), lexicon, decode), f"doc_id {id_type}, ids binary, decoded string")

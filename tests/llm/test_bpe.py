@@ -73,3 +73,14 @@ def test_documents(spark, both):
         assert (got[i].n_tokens, np.frombuffer(got[i].ids, "<u4").tolist(), got[i].decoded) == (
             len(want), want, both[1].decode(want, skip_special_tokens=False))
     assert encode(documents(spark, []), vocabulary_file()).count() == 0
+
+
+def test_lexicon_is_the_vocabulary_whatever_the_documents_say(spark, both):
+    words = both[0].bpe.whole_words()
+    assert len(words) > 30_000 and {b"the", b"hello", "é".encode()} <= set(words)
+    spark.sparkContext.setJobGroup("plan", "planning reads no documents")
+    try:
+        encode(documents(spark, [(1, "the the the", "", "", 0)]), vocabulary_file())
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("plan")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
