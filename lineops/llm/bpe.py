@@ -24,7 +24,7 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 CHUNK = regex.compile(f"[^{WHITE}]+")
 WORD_END = "</w>"
-#: Words, and word pieces, that a worker remembers; the first ones are mostly the frequent ones.
+#: Words, and word pieces, that a task remembers; the first ones are mostly the frequent ones.
 REMEMBERED = 1 << 18
 #: Pieces up to this length are merged by looking at all pairs again each time, longer ones with a queue.
 SHORT = 32
@@ -149,21 +149,11 @@ def share_lexicon(spark: SparkSession, bpe: WordBpe) -> str:
     return os.path.basename(path)
 
 
-_encoders: dict[str, Encoder] = {}
-
-
-def shared_encoder(bpe, lexicon: str) -> Encoder:
-    """This worker's encoder for a lexicon; tasks that follow one another keep what it remembers."""
-    if lexicon not in _encoders:
-        _encoders.clear()
-        _encoders[lexicon] = Encoder(bpe.value, Lexicon(SparkFiles.get(lexicon)))
-    return _encoders[lexicon]
-
-
 def _encoded(bpe, lexicon: str, decode: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         pa.default_memory_pool().release_unused()  # what earlier tasks of this worker left
-        encoder = shared_encoder(bpe, lexicon)
+        # Made anew for each task, so that an idle worker does not hold on to what it remembers.
+        encoder = Encoder(bpe.value, Lexicon(SparkFiles.get(lexicon)))
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.slice(first, 500)
