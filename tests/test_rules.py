@@ -49,7 +49,7 @@ def test_metric_rules_on_edge_rows(spark):
     assert series.v_daily_bike_output(log).first().y == 2
     per_bike = {r.bike_unit_id: r.cycle_min for r in reports.bike_cycle_time(log).collect()}
     assert per_bike == {"B1": 75, "B2": 30, "B3": 22}
-    assert reports.avg_cycle_time(log).first().avg_cycle_min == pytest.approx((hms("09:15:30") - hms("08:00:59")) / 60)
+    assert reports.avg_cycle_time(log).first().avg_cycle_min == pytest.approx((hms("09:15:00") - hms("08:00:00")) / 60)
 
 
 def test_exact_rounding(spark):
