@@ -11,8 +11,9 @@ sets. It never compares every mention with every name: a pair can reach the
 0.3 threshold only if the two sets share one of their rarest grams (the
 prefix-filtering bound of set-similarity joins), so candidate pairs come from
 an equi-join on those prefix grams and are then scored exactly from all grams.
-The normalized names and mentions are checkpointed once, so the Python
-normalization runs a single time per text although several branches use it.
+Equal texts are scored once, whoever bears the name. The normalized names and
+mentions are checkpointed once, so the Python normalization runs a single time
+per text although several branches use it.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import unicodedata
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +36,8 @@ STOP_WORDS = ["the", "a", "an", "task", "step", "team", "department", "dept"]
 ALIASES = [("qc", "department", "FQC")]
 
 MIN_SCORE = 0.3
+# Scores at which closer names are looked for first.
+CLOSE_SCORES = [0.75, 0.5]
 
 
 @F.pandas_udf(T.StringType())
@@ -132,12 +135,29 @@ def trigrams(norm: Column) -> Column:
     return F.when(n >= 3, F.array_distinct(grams)).when(n > 0, F.array(norm)).otherwise(F.array().cast("array<string>"))
 
 
-def _prefix(df: DataFrame, set_id: list[str], freq: DataFrame, threshold: float) -> DataFrame:
-    """The rarest ``|A| - ceil(t|A|) + 1`` grams of each set, by (global frequency, gram)."""
-    w = Window.partitionBy(*set_id).orderBy("freq", "gram")
-    ranked = df.join(freq, "gram", "inner").withColumn("_r", F.row_number().over(w))
-    keep = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1
-    return ranked.where(F.col("_r") <= keep).select(*set_id, "gram")
+def _gram_sets(texts: DataFrame, freq: DataFrame) -> DataFrame:
+    """``norm, grams``: the grams of each text, rarest first by (frequency, gram)."""
+    ranked = texts.select("norm", F.explode(trigrams(F.col("norm"))).alias("gram")).join(freq, "gram")
+    grams = F.sort_array(F.collect_list(F.struct("freq", "gram")))
+    return ranked.groupBy("norm").agg(grams.alias("_g")).select("norm", F.col("_g.gram").alias("grams"))
+
+
+def _similar(mentions: DataFrame, names: DataFrame, threshold: float, parts: int) -> DataFrame:
+    """``text_id, entity_kind, norm, score`` of all texts and names that reach ``threshold``.
+
+    Both sides are ``_gram_sets``. A pair is compared once, at the rarest gram that the two prefixes share.
+    """
+    size = F.size("grams")
+    prefix = F.slice("grams", 1, size - F.ceil(size * F.lit(threshold)).cast("int") + 1)
+    # Few bytes make many pairs here, so the number of partitions does not follow the size of the shuffle.
+    side = lambda df: df.withColumn("prefix", prefix).withColumn("gram", F.explode("prefix")).repartition(parts, "gram")
+    m = side(mentions).select("gram", "entity_type", "text_id", F.col("grams").alias("a"), F.col("prefix").alias("pa"))
+    n = side(names).select("gram", "entity_kind", "norm", F.col("grams").alias("b"), F.col("prefix").alias("pb"))
+    fits = (F.size("a") >= F.size("b") * F.lit(threshold)) & (F.size("b") >= F.size("a") * F.lit(threshold))
+    pairs = m.join(n, (m["gram"] == n["gram"]) & _kind_allowed(F.col("entity_type"), F.col("entity_kind")) & fits).where(
+        F.get(F.array_intersect("pa", "pb"), 0) == m["gram"])
+    shared = F.size(F.array_intersect("a", "b"))
+    return pairs.select("text_id", "entity_kind", "norm", (shared / (F.size("a") + F.size("b") - shared)).alias("score")).where(F.col("score") >= F.lit(threshold))
 
 
 def resolve_entities(mentions: DataFrame, employee: DataFrame, task_type: DataFrame, department: DataFrame,
@@ -147,60 +167,46 @@ def resolve_entities(mentions: DataFrame, employee: DataFrame, task_type: DataFr
     One row per mention and entity reaching the mention's top score when it is
     at least ``min_score``: 'matched' for a single entity, 'ambiguous' for each
     tied one. Otherwise one 'unmatched' row with NULL entity and score.
+
+    Only the top score counts, so the search begins with close names, which
+    share one of very few grams, and goes on to more distant ones only for
+    the texts that have found none.
     """
-    checkpoint_root(mentions.sparkSession)
-    names = (
+    spark = mentions.sparkSession
+    checkpoint_root(spark)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    entities = (
         candidate_names(employee, task_type, department)
         .select("entity_kind", "entity_id", normalize_text(F.col("name")).alias("norm"))
         .unionByName(description_words(task_type, department))
         .where(F.col("norm") != "")
         .distinct()
-        .withColumn("name_id", F.xxhash64("entity_kind", "entity_id", "norm"))
         .checkpoint(eager=True)
     )
-    name_grams = names.select("name_id", "entity_kind", "entity_id", F.explode(trigrams(F.col("norm"))).alias("gram"))
-    name_size = name_grams.groupBy("name_id").agg(F.count(F.lit(1)).alias("size"))
-    ms = mentions.select("mention_id", "entity_type", normalize_text(F.col("text")).alias("norm")).checkpoint(eager=True)
-    m_grams = ms.select("mention_id", F.explode(trigrams(F.col("norm"))).alias("gram"))
-    m_size = m_grams.groupBy("mention_id").agg(F.count(F.lit(1)).alias("size"))
-
-    freq = name_grams.select("gram").unionByName(m_grams.select("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-    m_prefix = _prefix(m_grams.join(m_size, "mention_id"), ["mention_id"], freq, min_score)
-    n_prefix = _prefix(name_grams.select("name_id", "gram").join(name_size, "name_id"), ["name_id"], freq, min_score)
-    cands = m_prefix.join(n_prefix, "gram", "inner").select("mention_id", "name_id").distinct()
-
-    inter = (
-        cands.join(m_grams, "mention_id", "inner")
-        .join(name_grams.select("name_id", "gram"), ["name_id", "gram"], "inner")
-        .groupBy("mention_id", "name_id")
-        .agg(F.count(F.lit(1)).alias("inter"))
-    )
-    scored = (
-        inter.join(m_size.withColumnRenamed("size", "a"), "mention_id")
-        .join(name_size.withColumnRenamed("size", "b"), "name_id")
-        .join(names.select("name_id", "entity_kind", "entity_id"), "name_id")
-        .join(ms.select("mention_id", "entity_type"), "mention_id")
-        .where(_kind_allowed(F.col("entity_type"), F.col("entity_kind")))
-        .select("mention_id", "entity_kind", "entity_id",
-                (F.col("inter") / (F.col("a") + F.col("b") - F.col("inter"))).alias("score"))
-        .groupBy("mention_id", "entity_kind", "entity_id")
-        .agg(F.max("score").alias("score"))
-    )
-    top = Window.partitionBy("mention_id")
-    best = (
-        scored.withColumn("_top", F.max("score").over(top))
-        .where((F.col("score") == F.col("_top")) & (F.col("score") >= F.lit(min_score)))
-        .withColumn("_ties", F.count(F.lit(1)).over(top))
-    )
-    matched = best.select(
-        "mention_id", F.when(F.col("_ties") == 1, "matched").otherwise("ambiguous").alias("status"),
-        "entity_kind", "entity_id", "score",
-    )
-    unmatched = mentions.select("mention_id").join(matched.select("mention_id"), "mention_id", "left_anti").select(
-        "mention_id", F.lit("unmatched").alias("status"), F.lit(None).cast("string").alias("entity_kind"),
-        F.lit(None).cast("string").alias("entity_id"), F.lit(None).cast("double").alias("score"),
-    )
-    return matched.unionByName(unmatched)
+    ms = mentions.select("mention_id", "entity_type", normalize_text(F.col("text")).alias("text")).checkpoint(eager=True)
+    names = entities.select("entity_kind", "norm").distinct()
+
+    both = names.select("norm").unionByName(ms.where("text != ''").select(F.col("text").alias("norm"))).distinct()
+    freq = both.select(F.explode(trigrams(F.col("norm"))).alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
+    sets = _gram_sets(both, freq).checkpoint(eager=True)
+    name_sets = names.join(sets, "norm").checkpoint(eager=True)
+    texts = ms.select("entity_type", F.col("text").alias("norm")).distinct().join(sets, "norm").withColumn(
+        "text_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+    found, left = [], texts
+    for threshold in [t for t in CLOSE_SCORES if t > min_score] + [min_score]:
+        similar = _similar(left, name_sets, threshold, parts).checkpoint(eager=True)
+        top = similar.groupBy("text_id").agg(F.max("score").alias("score"))
+        found.append(similar.join(top, ["text_id", "score"], "left_semi"))
+        left = left.join(top, "text_id", "left_anti")
+    hits = reduce(DataFrame.unionByName, found).join(entities, ["entity_kind", "norm"]).select(
+        "text_id", "entity_kind", "entity_id", "score").distinct().checkpoint(eager=True)
+    ties = hits.groupBy("text_id").agg(F.count(F.lit(1)).alias("ties"))
+    of = texts.select("text_id", F.col("norm").alias("text"), F.col("entity_type").alias("type")).join(ties, "text_id")
+    same = (ms["text"] == of["text"]) & ms["entity_type"].eqNullSafe(of["type"])
+    status = F.when(F.col("ties") == 1, "matched").when(F.col("ties") > 1, "ambiguous").otherwise("unmatched")
+    return ms.join(of, same, "left").select("mention_id", "text_id", status.alias("status")).join(hits, "text_id", "left").select(
+        "mention_id", "status", "entity_kind", "entity_id", "score")
 
 
 def prefix_length(size: int, threshold: float = MIN_SCORE) -> int:

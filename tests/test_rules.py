@@ -280,6 +280,24 @@ def test_prefix_filter_never_misses_a_pair_over_the_threshold():
             assert prefix(a) & prefix(b), (sorted(a), sorted(b))
 
 
+def test_each_score_level_finds_all_pairs_that_reach_it(spark):
+    import random
+
+    # Made-up names.
+    rng = random.Random(3)
+    norms = sorted({"".join(rng.choice("abc ") for _ in range(rng.randint(1, 9))).strip() for _ in range(120)} - {""})
+    texts = spark.createDataFrame([(n,) for n in norms], "norm string")
+    freq = texts.select(F.explode(resolve.trigrams(F.col("norm"))).alias("gram")).groupBy("gram").agg(F.count("*").alias("freq"))
+    sets = resolve._gram_sets(texts, freq).checkpoint()
+    left = sets.select(F.lit(None).cast("string").alias("entity_type"), F.col("norm").alias("text_id"), "grams")
+    for level in (*resolve.CLOSE_SCORES, resolve.MIN_SCORE):
+        pairs = resolve._similar(left, sets.withColumn("entity_kind", F.lit("task")), level, 4).collect()
+        score = lambda a, b: len(py_grams(a) & py_grams(b)) / len(py_grams(a) | py_grams(b))
+        assert len(pairs) == len({(r.text_id, r.norm) for r in pairs})
+        assert {(r.text_id, r.norm): r.score for r in pairs} == {
+            (a, b): score(a, b) for a in norms for b in norms if score(a, b) >= level}
+
+
 # --- approximate aggregates ----------------------------------------------------
 
 def test_approximations_within_stated_error(spark):
