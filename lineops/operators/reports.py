@@ -444,17 +444,23 @@ def weekly_output_change(log: DataFrame, final_task: str = FINAL_TASK) -> DataFr
 
 
 def unfinished_bikes(log: DataFrame, first_task: str = FIRST_TASK, final_task: str = FINAL_TASK) -> DataFrame:
-    """Bikes with a first-step row and no final-step row, with their span, rows and open rows."""
-    per_bike = log.groupBy("bike_unit_id").agg(
+    """Bikes with a first-step row and no final-step row, with their span, rows and open rows.
+
+    Distinct tasks are counted for these bikes only, so that no task keeps every bike's tasks in memory.
+    """
+    bikes = log.groupBy("bike_unit_id").agg(
         F.min("task_date").alias("first_date"),
         F.max("task_date").alias("last_date"),
         F.count(F.lit(1)).alias("tasks"),
-        F.count_distinct("task_id").alias("distinct_tasks"),
         facts.open_count().alias("open_rows"),
         F.max(F.col("task_id") == first_task).alias("_started"),
         F.max(F.col("task_id") == final_task).alias("_finished"),
-    )
-    return per_bike.where(F.col("_started") & ~F.col("_finished")).drop("_started", "_finished")
+    ).where(F.col("_started") & ~F.col("_finished"))
+    same = F.col("bike_unit_id").eqNullSafe(F.col("_bike"))
+    done = log.select("bike_unit_id", "task_id").join(bikes.select(F.col("bike_unit_id").alias("_bike")), same, "left_semi")
+    counts = done.groupBy(F.col("bike_unit_id").alias("_bike")).agg(F.count_distinct("task_id").alias("distinct_tasks"))
+    return bikes.join(counts, same).select(
+        "bike_unit_id", "first_date", "last_date", "tasks", "distinct_tasks", "open_rows")
 
 
 def department_tasks(log: DataFrame, employee: DataFrame, department: DataFrame) -> DataFrame:
