@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,18 @@ def current_version_path(spark: SparkSession, table_dir: str) -> str | None:
     return f"{table_dir}/v{v[-1]:010d}" if v else None
 
 
+@contextmanager
+def _open_files(spark: SparkSession, most: int = 24):
+    """Lets a task write up to ``most`` partitions side by side, so it need not sort, and spill, its rows first."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def commit_folder(spark: SparkSession, target: str, parts: dict[str, DataFrame],
                   partition_by: dict[str, list[str]] | None = None) -> None:
     """Write named DataFrames into sub-folders of ``target``, which appears whole, by one rename, or not at all."""
@@ -76,8 +89,10 @@ def commit_folder(spark: SparkSession, target: str, parts: dict[str, DataFrame],
         w = df.write.mode("errorifexists")
         cols = (partition_by or {}).get(name)
         if cols:
-            w = w.partitionBy(*cols)
-        w.parquet(f"{stage}/{name}")
+            with _open_files(spark):
+                w.partitionBy(*cols).parquet(f"{stage}/{name}")
+        else:
+            w.parquet(f"{stage}/{name}")
     # Renaming onto a folder that another writer made meanwhile would put this one inside it.
     lost = path_exists(spark, target) or not rename(spark, stage, target)
     if lost or path_exists(spark, f"{target}/{stage.rpartition('/')[2]}"):
