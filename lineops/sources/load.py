@@ -4,13 +4,17 @@ A load is an upsert: each parsed line replaces every existing row with its key,
 and among staged lines of one key the last processed wins (later copy by
 ``staged_at`` then ``file_name``, then the higher line number). The winner per
 key is the maximum of a struct that starts with that order, a map-side
-combinable aggregate, so a key is never gathered into one task.
+combinable aggregate, so a key is never gathered into one task. A load replaces few rows of the log, so
+these are found first, from the log's key columns alone; their keys are then
+small enough to be sent to every task, and the log is rewritten where it lies
+instead of being shuffled.
 
 State lives in a versioned folder (see ``store``): each committed version holds
 the resulting table, the list of loaded file copies and the rejected lines of
 that load, and is published by one atomic rename. The parsed lines of the
-pending copies (one drop, a small fraction of the log) are persisted while a
-load writes its parts, so parsing runs once per load. A stopped job leaves the
+pending copies (one drop, a small fraction of the log), the rows they end in
+and the keys they replace are persisted while a load writes its parts, so each
+is worked out once per load. A stopped job leaves the
 previous version in place; rerunning it finds the same new copies and
 produces the same version, and a finished load is never repeated because its
 copies are listed as loaded.
@@ -18,7 +22,7 @@ copies are listed as loaded.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,13 +52,16 @@ ORDER = ["staged_at", "file_name", "line_no"]
 
 @dataclass
 class LoadPlan:
-    """The lazy outcome of one load: the new table, the copies it loads, rejected lines and touched dates."""
+    """The outcome of one load, not yet written: the new table, the copies it loads, rejected lines and touched dates.
+
+    ``persisted`` is what to release once the load is written.
+    """
 
     table: DataFrame
     new_files: DataFrame
     rejects: DataFrame
     changed_dates: DataFrame | None
-    parsed: DataFrame | None = None
+    persisted: list[DataFrame] = field(default_factory=list)
 
 
 def pending_copies(stage_lines: DataFrame, prefix: str, loaded: DataFrame) -> DataFrame:
@@ -72,6 +79,20 @@ def upsert_winners(parsed_ok: DataFrame, key: list[str], columns: list[str]) ->
     return parsed_ok.groupBy(*key).agg(best).select(*[F.col(f"_w.{c}").alias(c) if c in rest else F.col(c) for c in columns])
 
 
+def replaced_rows(current: DataFrame, winners: DataFrame) -> DataFrame:
+    """Key and date of the log rows that ``winners`` replace; both are persisted, and the caller releases them.
+
+    Both are computed at once, so that Spark knows their sizes when it plans the joins with them: few keys are sent to
+    every task, and more are hashed, since sorting the log's keys would take far more room.
+    """
+    key = list(TASK_LOG_KEY)
+    winners.persist().count()
+    with store.settings(current.sparkSession, {"spark.sql.join.preferSortMergeJoin": "false"}):
+        replaced = current.select(*key, "task_date").join(winners.select(*key), key, "left_semi").distinct().persist()
+        replaced.count()
+    return replaced
+
+
 def _lines_of(stage_lines: DataFrame, copies: DataFrame) -> DataFrame:
     return stage_lines.join(copies.select(*stage.COPY_KEY), stage.COPY_KEY, "left_semi")
 
@@ -80,14 +101,13 @@ def plan_task_log_load(current: DataFrame, stage_lines: DataFrame, loaded: DataF
     """The task log after loading every pending task-log copy, with its bookkeeping."""
     copies = pending_copies(stage_lines, stage.TASK_LOG_PREFIX, loaded)
     parsed = stage.parse_task_log_lines(_lines_of(stage_lines, copies)).persist()
-    cols = [f.name for f in TASK_LOG.fields]
-    winners = upsert_winners(parsed.where("ok"), list(TASK_LOG_KEY), cols)
-    keys = winners.select(*TASK_LOG_KEY)
-    replaced = current.join(keys, list(TASK_LOG_KEY), "left_semi")
-    table = current.join(keys, list(TASK_LOG_KEY), "left_anti").select(*cols).unionByName(winners.select(*cols))
+    cols, key = [f.name for f in TASK_LOG.fields], list(TASK_LOG_KEY)
+    winners = upsert_winners(parsed.where("ok"), key, cols)
+    replaced = replaced_rows(current, winners)
+    table = current.join(replaced.select(*key), key, "left_anti").select(*cols).unionByName(winners.select(*cols))
     changed = replaced.select("task_date").unionByName(winners.select("task_date")).distinct()
     rejects = parsed.where(~F.col("ok")).select("file_name", "staged_at", "line_no", "error")
-    return LoadPlan(table, copies, rejects, changed, parsed)
+    return LoadPlan(table, copies, rejects, changed, [parsed, winners, replaced])
 
 
 def employee_changes(stage_lines: DataFrame) -> DataFrame:
@@ -106,7 +126,7 @@ def plan_employee_load(current: DataFrame, stage_lines: DataFrame, loaded: DataF
         winners.select(*cols)
     )
     rejects = parsed.where(~F.col("ok")).select("file_name", "staged_at", "line_no", "error")
-    return LoadPlan(table, copies, rejects, None, parsed)
+    return LoadPlan(table, copies, rejects, None, [parsed])
 
 
 def _state(spark: SparkSession, state_dir: str, base: DataFrame, schema: T.StructType):
@@ -123,8 +143,8 @@ def _load(spark: SparkSession, state_dir: str, stage_lines: DataFrame, base: Dat
     try:
         return _commit(spark, state_dir, path, current, loaded, plan, schema)
     finally:
-        if plan.parsed is not None:
-            plan.parsed.unpersist()
+        for rows in plan.persisted:
+            rows.unpersist()
 
 
 def _commit(spark: SparkSession, state_dir: str, path: str | None, current: DataFrame, loaded: DataFrame,

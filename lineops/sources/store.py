@@ -69,15 +69,24 @@ def current_version_path(spark: SparkSession, table_dir: str) -> str | None:
 
 
 @contextmanager
-def _open_files(spark: SparkSession, most: int = 24):
-    """Lets a task write up to ``most`` partitions side by side, so it need not sort, and spill, its rows first."""
-    setting = "spark.sql.maxConcurrentOutputFileWriters"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, most)
+def settings(spark: SparkSession, values: dict[str, object]):
+    """Session settings that hold inside the ``with`` block only."""
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _open_files(spark: SparkSession, most: int = 24):
+    """Lets a task write up to ``most`` partitions side by side, so it need not sort, and spill, its rows first."""
+    return settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": most})
 
 
 def commit_folder(spark: SparkSession, target: str, parts: dict[str, DataFrame],

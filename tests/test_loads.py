@@ -6,7 +6,7 @@ import pytest
 
 from lineops.plans import tables as T
 from lineops.sources import load, stage, store
-from lineops.sources.tables import load_tables
+from lineops.sources.tables import STAGE_LINES, TASK_LOG, load_tables
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_dir
 
@@ -209,3 +209,21 @@ def test_refresh_daily_kpis_equals_full_recompute(spark, tmp_path):
     assert_same_rows(got, want, "refresh")
     again = rows_of_spark(T.refresh_daily_kpis(spark, state, kpi))
     assert_same_rows(again, want, "refresh again")
+
+
+def test_log_is_not_shuffled_to_replace_few_rows(spark, tmp_path):
+    # Made-up rows: many staged lines for new bikes, one for a bike that the log has.
+    day, at = dt.date(2024, 1, 2), dt.datetime(2024, 1, 2, 18)
+    log = spark.createDataFrame([(day, 0, 60, 60, "T1", "e", f"old-{i}") for i in range(3000)], TASK_LOG)
+    log.write.parquet(f"{tmp_path}/log")
+    line = "2024-01-02,08:00:00,08:10:00,08:09:00,T1,e,"
+    lines = spark.createDataFrame([("task_log/x.csv", at, i + 2, line + (f"new-{i}" if i else "old-7")) for i in range(3000)], STAGE_LINES)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        plan = load.plan_task_log_load(spark.read.parquet(f"{tmp_path}/log"), lines, spark.createDataFrame([], load.LOADED_FILES))
+        assert [tuple(r) for r in plan.changed_dates.collect()] == [(day,)]
+        assert "BroadcastHashJoin [bike_unit_id" in plan.table._jdf.queryExecution().executedPlan().toString()
+        assert plan.table.count() == 5999
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
