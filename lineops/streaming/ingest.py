@@ -1,8 +1,9 @@
 """Continuous ingestion of staged task-log files into the task log.
 
 Staged files arrive as Parquet files of stage lines (``file_name, staged_at,
-line_no, line``), one or more file copies per landed file. Each micro-batch
-applies the same rules as the batch load (``sources.load``): copies whose name
+line_no, line``), one or more whole file copies per landed file. A micro-batch
+takes all files that have landed since the last one, so a backlog of many small
+files costs one pass over the log and not one for each file. It applies the same rules as the batch load (``sources.load``): copies whose name
 and content were loaded before are skipped, lines are parsed, bad lines go to
 the quarantine and good ones upsert on ``(bike_unit_id, task_id)`` with the
 last processed line winning.
@@ -11,7 +12,7 @@ The streamed log is stored partitioned by ``task_date``, and a micro-batch
 rewrites only the dates its drop touches: the dates of the incoming rows and
 of the rows they replace. The replaced rows are found by a semi-join of the
 log's key columns to the drop's keys (broadcast when small, so the log is
-scanned but not shuffled). The cost of a micro-batch therefore follows the
+scanned but not shuffled; never sorted). The cost of a micro-batch therefore follows the
 size of the drop and the days it touches, not the size of the log. Each
 rewritten date also gets one marker row, which readers skip, so that a date
 left without rows is overwritten too.
@@ -45,14 +46,9 @@ MARKER = "is_marker"
 _STORED = T.StructType([*TASK_LOG.fields, T.StructField(MARKER, T.BooleanType())])
 
 
-def read_stage_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Stage-line Parquet files under ``landing_dir`` as a stream, in arrival order."""
-    return (
-        spark.readStream.schema(STAGE_LINES)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+def read_stage_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stage-line Parquet files under ``landing_dir`` as a stream; each micro-batch has all that landed since the last."""
+    return spark.readStream.schema(STAGE_LINES).option("recursiveFileLookup", "true").parquet(landing_dir)
 
 
 def read_partitioned_log(spark: SparkSession, work: str) -> DataFrame:
@@ -83,17 +79,22 @@ def upsert_drop(spark: SparkSession, stage_lines: DataFrame, batch_id: int, work
         copies = load.pending_copies(stage_lines, stage.TASK_LOG_PREFIX, loaded).persist()
         parsed = stage.parse_task_log_lines(
             stage_lines.join(copies.select(*stage.COPY_KEY), stage.COPY_KEY, "left_semi")).persist()
+        winners = load.upsert_winners(parsed.where("ok"), list(TASK_LOG_KEY), LOG_COLUMNS)
+        persisted = [winners, parsed, copies]
         try:
             if copies.isEmpty():
                 return
+            current = read_partitioned_log(spark, work)
+            replaced = load.replaced_rows(current, winners)
+            persisted.append(replaced)
             store.commit_folder(spark, batch, {
-                "dates": _touched_dates(read_partitioned_log(spark, work), parsed.where("ok")).repartition("task_date"),
+                "dates": _touched_dates(current, winners, replaced).repartition("task_date"),
                 "rejects": parsed.where(~F.col("ok")).select(*load.QUARANTINE.fieldNames()),
                 "files": copies,
             })
         finally:
-            parsed.unpersist()
-            copies.unpersist()
+            for rows in persisted:
+                rows.unpersist()
     if store.path_exists(spark, f"{batch}/dates"):
         dates = spark.read.schema(_STORED).parquet(f"{batch}/dates")
         store.write_partitions(dates.repartition("task_date"), f"{work}/table/log", ["task_date"])
@@ -103,20 +104,15 @@ def upsert_drop(spark: SparkSession, stage_lines: DataFrame, batch_id: int, work
             store.remove(spark, f"{batch}/_applied")
 
 
-def _touched_dates(current: DataFrame, lines: DataFrame) -> DataFrame:
-    """All rows, after the upsert of ``lines``, of every date that gains, changes or loses a row."""
+def _touched_dates(current: DataFrame, winners: DataFrame, replaced: DataFrame) -> DataFrame:
+    """All rows, after ``winners`` took the place of ``replaced``, of every date that gains, changes or loses a row."""
     key = list(TASK_LOG_KEY)
-    winners = load.upsert_winners(lines, key, LOG_COLUMNS)
-    keys = winners.select(*key)
-    dates = (
-        current.select(*key, "task_date").join(keys, key, "left_semi").select("task_date")
-        .unionByName(winners.select("task_date")).distinct()
-    )
+    dates = replaced.select("task_date").unionByName(winners.select("task_date")).distinct()
     touched = [r[0] for r in dates.collect()]
     in_touched = F.col("task_date").isin([d for d in touched if d is not None])
     if None in touched:
         in_touched = in_touched | F.col("task_date").isNull()
-    rows = current.where(in_touched).join(keys, key, "left_anti").unionByName(winners)
+    rows = current.where(in_touched).join(replaced.select(*key), key, "left_anti").unionByName(winners)
     markers = current.sparkSession.createDataFrame([(d,) for d in touched], "task_date date").withColumn(MARKER, F.lit(True))
     return rows.unionByName(markers, allowMissingColumns=True).select(*_STORED.fieldNames())
 

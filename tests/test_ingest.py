@@ -1,11 +1,13 @@
 """The streamed load of the task log, stopped at each of its steps and started again."""
 
+import datetime as dt
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lineops.sources import load, store
-from lineops.sources.tables import load_tables
+from lineops.sources.tables import STAGE_LINES, TASK_LOG, load_tables
 from lineops.streaming import ingest
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_dir
@@ -61,3 +63,15 @@ def test_rows_without_a_bike_or_date_are_kept(spark, drops, tmp_path):
     odd = odd.unionByName(odd.withColumn("task_date", F.lit(None).cast("date")))
     got = ingest.stream_ingest_task_log(spark, landing, f"{tmp_path}/work", task_log.unionByName(odd))
     assert_same_rows(rows_of_spark(got), log + rows_of_spark(odd), "log")
+
+
+def test_backlog_is_one_batch_in_staged_order(spark, tmp_path):
+    # Made-up lines for one bike: the file staged last lands first.
+    log = spark.createDataFrame([(dt.date(2024, 1, 1), 0, 60, 60, "T1", "old", "b")], TASK_LOG)
+    for hour in (3, 2, 1):
+        line = f"2024-01-02,08:00:00,08:10:00,08:09:00,T1,staged at {hour},b"
+        rows = [("task_log/x.csv", dt.datetime(2024, 1, 2, hour), 2, line)]
+        spark.createDataFrame(rows, STAGE_LINES).coalesce(1).write.parquet(f"{tmp_path}/landing/{3 - hour}")
+    got = ingest.stream_ingest_task_log(spark, f"{tmp_path}/landing", f"{tmp_path}/work", log)
+    assert [r.employee_id for r in got.collect()] == ["staged at 3"]
+    assert len(store.list_names(spark, f"{tmp_path}/work/batches")) == 1
