@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lineops.sources import load, store
 from lineops.sources.tables import STAGE_LINES, TASK_LOG, load_tables
-from lineops.streaming import ingest
+from lineops.streaming import ingest, live
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_dir
 
@@ -75,3 +75,12 @@ def test_backlog_is_one_batch_in_staged_order(spark, tmp_path):
     got = ingest.stream_ingest_task_log(spark, f"{tmp_path}/landing", f"{tmp_path}/work", log)
     assert [r.employee_id for r in got.collect()] == ["staged at 3"]
     assert len(store.list_names(spark, f"{tmp_path}/work/batches")) == 1
+
+
+def test_boards_keep_their_state_on_disk(spark, tmp_path):
+    rows = [(dt.date(2024, 1, 1), 0, 60, 60, "T14", "e", bike) for bike in ("a", "a", "b")]
+    spark.createDataFrame(rows, TASK_LOG).write.parquet(f"{tmp_path}/landing")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert live.stream_daily_output(spark, f"{tmp_path}/landing", f"{tmp_path}/work", 99).first().y == 2
+    assert "RocksDB" in spark.read.text(f"{tmp_path}/work/checkpoint/offsets/0", wholetext=True).first()[0]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
