@@ -96,16 +96,32 @@ def dated_task_log(log: DataFrame, task_type: DataFrame) -> DataFrame:
     return dated.withColumn("reason", reason)
 
 
-def repair_task_log(log: DataFrame, task_type: DataFrame) -> DataFrame:
-    """One trusted row per bike and task: of the fit rows the one that ended last, then by employee, due time and start."""
-    return trusted_rows(dated_task_log(log, task_type))
+def unit_id() -> Column:
+    """The unit that a row belongs to: the original one of a rework ID, else the bike itself."""
+    original = F.regexp_extract("bike_unit_id", REWORK_ID, 1)
+    return F.when(original != "", original).otherwise(F.col("bike_unit_id"))
+
+
+def repair_task_log(log: DataFrame, task_type: DataFrame, by_unit: bool = False) -> DataFrame:
+    """One trusted row per bike and task: of the fit rows the one that ended last, then by employee, due time and start.
+
+    With ``by_unit`` rows also have their ``unit_id`` and those of a unit lie together, so that a report on units
+    moves the log once and not a second time.
+    """
+    dated = dated_task_log(log, task_type)
+    if not by_unit:
+        return trusted_rows(dated)
+    return trusted_rows(dated.where(F.col("reason").isNull()).withColumn("unit_id", unit_id()).repartition("unit_id"), ["unit_id"])
+
 
+def trusted_rows(dated: DataFrame, also: list[str] = ()) -> DataFrame:
+    """The rows that stay of ``dated_task_log``, found by a struct maximum that Spark combines before the shuffle.
 
-def trusted_rows(dated: DataFrame) -> DataFrame:
-    """The rows that stay of ``dated_task_log``, found by a struct maximum that Spark combines before the shuffle."""
+    ``also`` names columns that follow from the bike and are to be kept.
+    """
     order = ["ended_at", "employee_id", "due_at", "started_at"]
-    return dated.where(F.col("reason").isNull()).groupBy("bike_unit_id", "task_id").agg(
-        F.max(F.struct(*order)).alias("best")).select("bike_unit_id", "task_id", "best.*").select(*REPAIRED_COLUMNS)
+    return dated.where(F.col("reason").isNull()).groupBy(*also, "bike_unit_id", "task_id").agg(
+        F.max(F.struct(*order)).alias("best")).select(*also, "bike_unit_id", "task_id", "best.*").select(*REPAIRED_COLUMNS, *also)
 
 
 def work_in_progress(repaired: DataFrame) -> DataFrame:
@@ -136,13 +152,14 @@ def bike_build_records(repaired: DataFrame, task_type: DataFrame, final_task: st
 
     Rows of ``repair_task_log`` under a rework ID belong to the original unit and are marked as rework.
     """
-    original = F.regexp_extract("bike_unit_id", REWORK_ID, 1)
+    if "unit_id" not in repaired.columns:
+        repaired = repaired.withColumn("unit_id", unit_id())
     late = F.when(F.col("ended_at").isNotNull(), F.coalesce(F.col("ended_at") > F.col("due_at"), F.lit(False)))
     step = F.struct("started_at", "task_id", "bike_unit_id", "employee_id", "ended_at", late.alias("late"),
-                    (original != "").alias("rework"))
+                    (F.col("unit_id") != F.col("bike_unit_id")).alias("rework"))
     shown = ["task_id", "employee_id", "started_at", "ended_at", "late", "rework"]
     tasks = task_type.agg(F.sort_array(F.collect_set("task_id"))).scalar()
-    return repaired.groupBy(F.when(original != "", original).otherwise(F.col("bike_unit_id")).alias("unit_id")).agg(
+    return repaired.groupBy("unit_id").agg(
         F.min("started_at").alias("started_at"), F.max("ended_at").alias("finished_at"),
         F.max(F.col("task_id") == final_task).alias("complete"),
         F.collect_set("task_id").alias("logged"), F.sort_array(F.collect_list(step)).alias("steps")).select(

@@ -314,5 +314,5 @@ def write_repaired_log(spark: SparkSession, log: DataFrame, task_type: DataFrame
 def bike_build_records_job(spark: SparkSession, root: str) -> DataFrame:
     """Write one build record per bike as a table and return it."""
     t = load_tables(spark, root)
-    records = bikes.bike_build_records(bikes.repair_task_log(t.task_log, t.task_type), t.task_type)
+    records = bikes.bike_build_records(bikes.repair_task_log(t.task_log, t.task_type, by_unit=True), t.task_type)
     return store.replace_table(spark, records, work_dir(spark, "bike_build_records") + "/table")

@@ -41,6 +41,13 @@ def test_build_records(spark, line):
         assert record.finished_at == max((r.ended_at for r in steps if r.ended_at), default=None)
 
 
+def test_build_records_move_the_log_once(spark):
+    t = load_tables(spark, data_dir("sf0.001"))
+    records = bikes.bike_build_records(bikes.repair_task_log(t.task_log, t.task_type, by_unit=True), t.task_type)
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(unit_id") == 1 and "hashpartitioning(bike_unit_id" not in plan
+
+
 def test_parallel_savings(spark, line):
     root, t, rows = line
     tasks = {r.task_id for r in t.task_type.collect()} - {None}
