@@ -644,11 +644,17 @@ def worst_department_drilldown(log: DataFrame, employee: DataFrame, department:
     )
 
 
-def metrics_cube(log: DataFrame, employee: DataFrame, department: DataFrame, task_type: DataFrame) -> DataFrame:
-    """All named metrics plus the on-time percent by month, department and known task, rounded last."""
+def metrics_cube(log: DataFrame, employee: DataFrame, department: DataFrame, task_type: DataFrame,
+                 share: int = 500_000) -> DataFrame:
+    """All named metrics plus the on-time percent by month, department and known task, rounded last.
+
+    Distinct bikes are counted from one row in memory per bike and group, almost as many as the log has. The log is
+    therefore dealt out by bike, about ``share`` rows to a task, so that a longer log takes more tasks, not larger ones.
+    """
     from lineops.operators.metrics import METRICS
 
-    rows = log_with_department(known_task_rows(log, task_type), employee, department)
+    dealt = known_task_rows(log, task_type).repartition(log.count() // share + 1, "bike_unit_id")
+    rows = log_with_department(dealt, employee, department)
     names = ["row_count", "avg_delay_late_only", "avg_duration", "bike_cycle_time", "distinct_bikes",
              "max_over_run", "on_time_rate", "duration_stdev", "on_time_pct"]
     return rows.groupBy(facts.month_start().alias("month"), "dept_id", "task_id").agg(

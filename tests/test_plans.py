@@ -54,3 +54,14 @@ def test_departments_join_sums_of_the_log(spark):
         p = plan_of(job(spark, data_dir("sf0.01")))
         assert p.count("task_log.parquet") == 1
         assert "HashAggregate" in p[p.index("Join"):p.index("task_log.parquet")]
+
+
+def test_longer_log_gives_the_metrics_cube_more_tasks(spark):
+    log = spark.range(100).selectExpr(
+        "DATE'2023-05-02' AS task_date", "100 AS start_time", "900 AS scheduled_end_time", "CAST(id * 10 AS int) AS actual_end_time",
+        "'T1' AS task_id", "'100-1' AS employee_id", "concat('BU-', id % 40) AS bike_unit_id")
+    others = (spark.sql("SELECT '100-1' AS employee_id, 'FRM' AS department_id"), spark.sql("SELECT 'FRM' AS dept_id"),
+              spark.sql("SELECT 'T1' AS task_id"))
+    many, few = reports.metrics_cube(log, *others, share=10), reports.metrics_cube(log, *others)
+    assert ", 11), REPARTITION_BY_NUM" in plan_of(many) and ", 1), REPARTITION_BY_NUM" in plan_of(few).replace("SinglePartition", ", 1)")
+    assert many.collect() == few.collect() and many.first().distinct_bikes == 40
