@@ -5,9 +5,8 @@ and among staged lines of one key the last processed wins (later copy by
 ``staged_at`` then ``file_name``, then the higher line number). The winner per
 key is the maximum of a struct that starts with that order, a map-side
 combinable aggregate, so a key is never gathered into one task. A load replaces few rows of the log, so
-these are found first, from the log's key columns alone; their keys are then
-small enough to be sent to every task, and the log is rewritten where it lies
-instead of being shuffled.
+these are found first, from the log's key columns alone; the rest of the log is
+then rewritten where it lies instead of being shuffled, however many keys a load brings.
 
 State lives in a versioned folder (see ``store``): each committed version holds
 the resulting table, the list of loaded file copies and the rejected lines of
@@ -28,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lineops.functions.keys import rows_with, rows_without
 from lineops.sources import stage, store
 from lineops.sources.tables import EMPLOYEE, TASK_LOG, TASK_LOG_KEY
 
@@ -82,14 +82,11 @@ def upsert_winners(parsed_ok: DataFrame, key: list[str], columns: list[str]) ->
 def replaced_rows(current: DataFrame, winners: DataFrame) -> DataFrame:
     """Key and date of the log rows that ``winners`` replace; both are persisted, and the caller releases them.
 
-    Both are computed at once, so that Spark knows their sizes when it plans the joins with them: few keys are sent to
-    every task, and more are hashed, since sorting the log's keys would take far more room.
+    Only log rows that may have a key of ``winners`` are joined with them, so the log's keys are not shuffled.
     """
-    key = list(TASK_LOG_KEY)
     winners.persist().count()
-    with store.settings(current.sparkSession, {"spark.sql.join.preferSortMergeJoin": "false"}):
-        replaced = current.select(*key, "task_date").join(winners.select(*key), key, "left_semi").distinct().persist()
-        replaced.count()
+    replaced = rows_with(current.select(*TASK_LOG_KEY, "task_date"), winners.select(*TASK_LOG_KEY)).distinct().persist()
+    replaced.count()
     return replaced
 
 
@@ -104,7 +101,7 @@ def plan_task_log_load(current: DataFrame, stage_lines: DataFrame, loaded: DataF
     cols, key = [f.name for f in TASK_LOG.fields], list(TASK_LOG_KEY)
     winners = upsert_winners(parsed.where("ok"), key, cols)
     replaced = replaced_rows(current, winners)
-    table = current.join(replaced.select(*key), key, "left_anti").select(*cols).unionByName(winners.select(*cols))
+    table = rows_without(current.select(*cols), replaced.select(*key)).unionByName(winners.select(*cols))
     changed = replaced.select("task_date").unionByName(winners.select("task_date")).distinct()
     rejects = parsed.where(~F.col("ok")).select("file_name", "staged_at", "line_no", "error")
     return LoadPlan(table, copies, rejects, changed, [parsed, winners, replaced])
