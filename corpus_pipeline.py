@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineops.functions.keys import may_occur
 from lineops.llm import bpe, exact, language, mixing, near
 from lineops.llm.columns import is_held_out, settled, written
 from lineops.session import work_dir
@@ -40,11 +41,13 @@ def _texts(keyed: DataFrame) -> DataFrame:
 def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents of ``keyed`` whose key is no ``doc_id`` of ``dropped``.
 
-    The dropped keys are written first, so that Spark knows their size and only shuffles documents if it must.
+    Most documents stay where they lie: only those that may have a dropped key are joined with them, and shuffled.
     """
     gone = written(dropped.select("doc_id.doc_id", "doc_id.row"))
-    same = (keyed["key"]["row"] == gone["row"]) & keyed["key"]["doc_id"].eqNullSafe(gone["doc_id"])
-    return keyed.join(gone, same, "left_anti").select("doc.*")
+    close = may_occur([keyed["key"]["doc_id"], keyed["key"]["row"]], gone)
+    some = keyed.where(close)
+    same = (some["key"]["row"] == gone["row"]) & some["key"]["doc_id"].eqNullSafe(gone["doc_id"])
+    return keyed.where(~close).unionByName(some.join(gone, same, "left_anti")).select("doc.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
