@@ -32,9 +32,19 @@ def may_occur(key: list[Column], keys: DataFrame, most: int = MOST) -> Column:
     return F.getbit(F.get(table, F.floor(slot / 64).cast("int")), (slot % 64).cast("int")) == 1
 
 
+def close_rows(rows: DataFrame, keys: DataFrame, most: int = MOST) -> DataFrame:
+    """The ``rows`` whose key is in ``keys``, which has the key's columns only, and few others.
+
+    Rows must also match by the key's first column alone. It has fewer values than whole keys, so its
+    table still leaves most rows out when there are too many keys for theirs.
+    """
+    first = keys.columns[0]
+    return rows.where(may_occur([rows[c] for c in keys.columns], keys, most) & may_occur([rows[first]], keys.select(first), most))
+
+
 def rows_with(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` whose key is in ``keys``, which has the key's columns only."""
-    return rows.where(may_occur([rows[c] for c in keys.columns], keys)).join(keys, keys.columns, "left_semi")
+    return close_rows(rows, keys).join(keys, keys.columns, "left_semi")
 
 
 def rows_without(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -33,6 +33,15 @@ def test_few_other_rows_are_taken(spark):
     assert 1000 <= rows.where(close).count() < 2500
 
 
+def test_few_other_rows_are_taken_with_more_keys_than_bits(spark):
+    """14 tasks for each of 400 new bikes fill a table of 4,096 bits; the bikes alone do not."""
+    rows = spark.range(14000).selectExpr("concat('old', id div 14) AS bike", "id % 14 AS task")
+    new = spark.range(5600).selectExpr("concat('new', id div 14) AS bike", "id % 14 AS task")
+    assert keys.close_rows(rows, new, most=4096).count() < 2100
+    both = new.unionByName(rows.where("task = 3"))
+    assert keys.close_rows(rows, both, most=4096).where("task = 3").count() == 1000
+
+
 def test_load_leaves_other_log_rows_in_place(spark, tmp_path):
     """Also when the staged keys are too many to be sent to every task, the other rows are in no shuffle."""
     day = F.lit("2023-05-02").cast("date")
